@@ -62,9 +62,10 @@ select term, rank, doc, tf, df, score from (
 TFIDF_SEARCH_SQL = search_sql()
 
 LATEST_REVISION_SQL = """
-select article_id, arg_max(title, (revised_at, body is not null, body)) as title, max(revised_at) as revised_at,
-       arg_max(body, (revised_at, body is not null, body)) as body, count(*) as revisions
-from articles group by article_id
+select article_id, w.title as title, w.revised_at as revised_at, w.body as body, revisions from (
+  select article_id, arg_max({'title': title, 'revised_at': revised_at, 'body': body},
+                             (revised_at, body is not null, body)) as w, count(*) as revisions
+  from articles group by article_id)
 """
 
 SEARCH_LATEST_SQL = f"""
@@ -319,7 +320,7 @@ def pagerank_dangling(spark: SparkSession, folder: str) -> DataFrame:
 
 def pagerank_converged(spark: SparkSession, folder: str, max_rounds: int = 100, epsilon: float = 1e-6) -> DataFrame:
     """All-node PageRank iterated until sum |new - old| < epsilon * V (or ``max_rounds``), with the round count."""
-    store = g.RoundStore(job_path(spark, "runs", "pagerank_converged", _run_id()), durable_every=10)
+    store = g.RoundStore(job_path(spark, "runs", "pagerank_converged", _run_id()))
     ranks, rounds = g.pagerank_all_nodes(edges(spark, folder), max_rounds, store=store, tolerance=epsilon)
     return ranks.withColumn("rounds", F.lit(rounds).cast("int"))
 
