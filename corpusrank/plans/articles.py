@@ -160,6 +160,22 @@ top as (select id, pagerank, (row_number() over (order by round(pagerank, 6) des
 select top.rank, top.id, top.pagerank, t.title from top left join t using (id) where top.rank <= 100
 """
 
+SEARCH_WITH_PAGERANK_SQL = f"""
+with l as ({LATEST_REVISION_SQL}),
+p as (select article_id, term from (
+        select article_id, unnest(regexp_split_to_array({_CLEAN}, '[\\s\\x0B]+')) as term from l) where term <> ''),
+tf as (select term, article_id, count(*) as tf from p group by term, article_id),
+df as (select term, count(*) as df from tf group by term),
+sc as (select term, article_id, tf * ln((select count(*) from l) / df) as score from tf join df using (term)
+       where term in ('cloud')),
+pr as ({PAGERANK_DANGLING_SQL}),
+j as (select sc.term, sc.article_id, sc.score, pr.pagerank, sc.score * pr.pagerank as combined
+      from sc left join pr on pr.id = sc.article_id)
+select term, rank, article_id, score, pagerank, combined from (
+  select *, (row_number() over (partition by term order by combined desc nulls last, article_id))::int as rank from j)
+where rank <= 100
+"""
+
 # ---------------------------------------------------------------- jobs over the article dump
 
 

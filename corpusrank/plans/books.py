@@ -134,6 +134,40 @@ with c as ({NGRAM_COUNTS_SQL}), t as (select n, sum(cnt) as total from c group b
 select c.n, c.ngram, c.cnt as cnt_estimate from c join t using (n) where c.cnt >= 0.001 * t.total
 """
 
+_EXISTING_COUNTS_SQL = """
+with p as (select string_split(record, chr(9)) as parts from ngram_counts),
+v as (select parts[1] as ngram, try_cast(parts[2] as bigint) as cnt from p
+      where len(parts) >= 2 and parts[1] <> '' and regexp_full_match(parts[2], '[0-9]+') and try_cast(parts[2] as bigint) is not null)
+select ngram, len(string_split(ngram, ' '))::int as n, sum(cnt) as cnt from v group by ngram
+"""
+
+INCREMENTAL_MERGE_SQL = f"""
+select ngram, n, sum(cnt)::bigint as cnt from (
+  select ngram, n, cnt from ({_EXISTING_COUNTS_SQL}) union all select ngram, n, cnt from ({NGRAM_COUNTS_SQL}))
+group by ngram, n
+"""
+
+_HOLDOUT_LINES = """
+select coalesce(regexp_extract_all(lower(regexp_replace(line, '[^a-zA-Z]', ' ', 'g')), '[a-z]+'), []) as tokens, held from (
+  select line, line_no % 10 = 0 as held from ({dedup}))
+"""
+
+HOLDOUT_ACCURACY_SQL = f"""
+with lines as ({_HOLDOUT_LINES.format(dedup=LINE_DEDUP_SQL)}),
+train_p as (select tokens, unnest(range(0, len(tokens))) as pos from lines where not held),
+train_q as (select *, unnest(range(1, 6)) as n from train_p),
+counts as (select array_to_string(tokens[pos + 1:pos + n], ' ') as ngram, n::int as n, count(*) as cnt
+           from train_q where pos + n <= len(tokens) group by all),
+model as ({model_sql("select * from counts")}),
+test_p as (select tokens, unnest(range(1, len(tokens))) as i from lines where held),
+cases as (select array_to_string(tokens[greatest(1, i - 3):i], ' ') as context, tokens[i + 1] as token from test_p)
+select count(*) as positions,
+       count(*) filter (where context in (select prefix from model)) as covered,
+       count(*) filter (where exists (select 1 from model m where m.prefix = context and m.word = token and m.rank = 1)) as top1,
+       count(*) filter (where exists (select 1 from model m where m.prefix = context and m.word = token)) as top5
+from cases
+"""
+
 # ---------------------------------------------------------------- jobs
 
 
