@@ -45,3 +45,13 @@ def test_daily_unigrams_and_model_refresh(spark, scratch):
     model = jobs.refresh_model(line_stream(spark, scratch), f"{scratch}/model")
     static = lm.model_from_lines(spark.createDataFrame(rows, SCHEMA))
     assert sorted(model.collect()) == sorted(static.collect())
+
+
+def test_update_log_snapshots_keep_the_current_table(spark, scratch):
+    from corpusrank.streaming.sinks import UpdateLog
+    log = UpdateLog(spark, f"{scratch}/log", ["k"], snapshot_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)], [("a", 3)]]
+    for i, rows in enumerate(batches):
+        log.write_batch(spark.createDataFrame(rows, "k string, v bigint"), i)
+    assert log.snapshots.committed_versions() == [2, 4]
+    assert sorted(log.current().collect()) == [("a", 3), ("b", 5), ("c", 1)]
