@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from corpusrank.functions.text import markup_clean, search_terms
 from corpusrank.operators.common import latest_by, spread
+from corpusrank.session import materialize
 
 
 def cleaned(articles: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
@@ -63,8 +64,14 @@ def inverse_document_frequency(df: DataFrame, n_docs: int) -> DataFrame:
                      F.log(F.lit(float(n_docs)) / F.col("df")).alias("idf"))
 
 
-def scores(tf: DataFrame, n_docs: int) -> DataFrame:
-    """``term, doc, tf, df, score`` for every (term, document) pair of the index."""
+def scores(tf: DataFrame, n_docs: int, stage: bool = True) -> DataFrame:
+    """``term, doc, tf, df, score`` for every (term, document) pair of the index.
+
+    ``tf`` feeds both the document frequencies and the join back to them; with ``stage`` it is written
+    once to the storage root, so the postings (the expensive cleaning) are not produced twice.
+    """
+    if stage:
+        tf = materialize(tf, "term_frequency")
     df = document_frequency(tf)
     j = tf.join(df, "term")
     return j.select("term", "doc", "tf", "df",

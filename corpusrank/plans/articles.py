@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusrank.functions.text import markup_clean as clean_expr
-from corpusrank.functions.text import normalize_query
 from corpusrank.operators import autocomplete as ac
 from corpusrank.operators import graph as g
 from corpusrank.operators import search as s
 from corpusrank.plans.tables import read, table_path
-from corpusrank.session import job_path
+from corpusrank.session import job_path, materialize
 from corpusrank.sources import formats
 from corpusrank.sources.tables import VersionedTable
 
@@ -256,7 +255,7 @@ def search_latest(latest: DataFrame, terms: list[str] | DataFrame | None, k: int
 
 def tfidf_search_latest(spark: SparkSession, folder: str, terms: tuple[str, ...] = DEFAULT_TERMS,
                         k: int = 100) -> DataFrame:
-    latest = s.latest_revisions(articles(spark, folder))
+    latest = materialize(s.latest_revisions(articles(spark, folder)), "latest_revisions")
     return search_latest(latest, list(terms), k).select("term", "rank", "article_id", "tf", "score")
 
 
@@ -348,7 +347,7 @@ def top_pages(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
 def search_with_pagerank(spark: SparkSession, folder: str, terms: tuple[str, ...] = DEFAULT_TERMS,
                          k: int = 100) -> DataFrame:
     """Rank a term's articles by TF-IDF score times the article's all-node PageRank (nulls last)."""
-    latest = s.latest_revisions(articles(spark, folder))
+    latest = materialize(s.latest_revisions(articles(spark, folder)), "latest_revisions")
     n = latest.count()
     post = s.restrict_terms(s.postings(latest, doc="article_id"), list(terms))
     scored = s.scores(s.term_frequency(post), n).withColumnRenamed("doc", "article_id")
@@ -367,5 +366,3 @@ def import_edges(spark: SparkSession, path: str, quarantine_path: str | None = N
     return formats.accepted(parsed, ["src_id", "dst_id"])
 
 
-def normalized_terms(spark: SparkSession, folder: str) -> DataFrame:
-    return read(spark, folder, "suggest_requests").select(normalize_query("term").alias("query"))
