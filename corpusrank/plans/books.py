@@ -16,7 +16,7 @@ from corpusrank.operators import language_model as lm
 from corpusrank.operators import ngrams
 from corpusrank.operators.common import spread
 from corpusrank.plans.tables import read
-from corpusrank.session import job_path
+from corpusrank.session import job_path, materialize
 from corpusrank.sources import formats
 from corpusrank.sources.tables import VersionedTable
 
@@ -212,13 +212,13 @@ def corpus_counts(spark: SparkSession, folder: str) -> DataFrame:
 def ngram_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Count n-grams of the book corpus and save them as ``ngram<TAB>cnt`` text files.
 
-    The counts are published as one committed version of a text folder, so a restarted job writes a new
-    version and never adds to a half-written one; the result is read back from the files.
+    The counts are computed once into a Parquet stage; the text files are written from that stage as one
+    committed version of a text folder (a restarted job writes a new version and never adds to a
+    half-written one), and the stage is returned, so nothing is counted or parsed twice.
     """
-    out = job_path(spark, "tables", "ngram_counts_tsv")
-    v = formats.write_ngram_tsv(corpus_counts(spark, folder), out)
-    parsed = formats.read_ngram_tsv(spark, VersionedTable(spark, out, fmt="text").version_path(v))
-    return formats.accepted(parsed, ["ngram", "n", "cnt"])
+    counts = materialize(corpus_counts(spark, folder), "ngram_counts")
+    formats.write_ngram_tsv(counts, job_path(spark, "tables", "ngram_counts_tsv"))
+    return counts
 
 
 def ngram_order_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from corpusrank.sources.tables import VersionedTable
 
-# A decimal count: ASCII digits only, the whole field.
-DIGITS_ONLY = r"\A[0-9]+\z"
 # A decimal integer id, as Java's Long.parseLong reads it.
 DECIMAL_INTEGER = r"\A[+-]?[0-9]+\z"
 
@@ -49,24 +47,35 @@ def parse_ngram_records(records: DataFrame, record: str = "record") -> DataFrame
     fits a signed 64-bit integer; further fields are ignored. Invalid records get the first failing check
     as ``reason``: ``no_count`` (fewer than two fields or an empty count), ``empty_phrase``, ``bad_count``.
     Adds ``ngram string, n int, cnt bigint, valid boolean, reason string`` (null for invalid records).
+
+    Only plain string functions are used (no regular expressions), so parsing runs at scan speed.
     """
-    parts = F.split(F.col(record), "\t", -1)
-    phrase = F.get(parts, 0)
-    count_text = F.get(parts, 1)
-    count = count_text.try_cast("bigint")
+    c = F.col(record)
+    tab = F.instr(c, "\t")
+    parts = records.select(
+        "*",
+        tab.alias("_tab"),
+        F.substring_index(c, "\t", 1).alias("_phrase"),
+        F.substring_index(c.substr(tab + 1, F.length(c)), "\t", 1).alias("_count"),
+    )
+    count = F.col("_count").try_cast("bigint")
+    digits_only = F.translate(F.col("_count"), "0123456789", "") == ""
     reason = (
-        F.when(F.col(record).isNull() | (F.size(parts) < 2) | (count_text == ""), F.lit("no_count"))
-        .when(phrase == "", F.lit("empty_phrase"))
-        .when(~count_text.rlike(DIGITS_ONLY) | count.isNull(), F.lit("bad_count"))
+        F.when(F.col(record).isNull() | (F.col("_tab") == 0) | (F.col("_count") == ""), F.lit("no_count"))
+        .when(F.col("_phrase") == "", F.lit("empty_phrase"))
+        .when(~digits_only | count.isNull(), F.lit("bad_count"))
     )
-    valid = reason.isNull()
-    return records.select(
-        "*",
+    checked = parts.select("*", reason.alias("reason"), count.alias("_cnt"))
+    valid = F.col("reason").isNull()
+    phrase = F.col("_phrase")
+    words = F.length(phrase) - F.length(F.replace(phrase, F.lit(" "), F.lit(""))) + 1
+    return checked.select(
+        *records.columns,
         F.when(valid, phrase).alias("ngram"),
-        F.when(valid, F.size(F.split(phrase, " ", -1))).cast("int").alias("n"),
-        F.when(valid, count).alias("cnt"),
+        F.when(valid, words).cast("int").alias("n"),
+        F.when(valid, F.col("_cnt")).alias("cnt"),
         valid.alias("valid"),
-        reason.alias("reason"),
+        "reason",
     )
 
 
