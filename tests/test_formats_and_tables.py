@@ -56,3 +56,10 @@ def test_edge_and_article_lines(spark):
     a = formats.parse_article_lines(arts)
     assert sorted(formats.accepted(a, ["doc", "text"]).collect()) == [("T", "body"), ("U", "")]
     assert [r.reason for r in formats.rejected(a, ["line"]).collect()] == ["too_few_fields"]
+
+
+def test_edge_list_write_then_parse_round_trip(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 2), (9000000000000000000, 3)], "src_id bigint, dst_id bigint")
+    lines = formats.edge_list_lines(edges).withColumnRenamed("value", "line")
+    back = formats.accepted(formats.parse_edge_lines(lines), ["src_id", "dst_id"])
+    assert sorted(back.collect()) == sorted(edges.collect())
