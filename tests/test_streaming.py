@@ -55,3 +55,42 @@ def test_update_log_snapshots_keep_the_current_table(spark, scratch):
         log.write_batch(spark.createDataFrame(rows, "k string, v bigint"), i)
     assert log.snapshots.committed_versions() == [2, 4]
     assert sorted(log.current().collect()) == [("a", 3), ("b", 5), ("c", 1)]
+
+
+REQUEST_SCHEMA = ("request_id bigint, session_id bigint, term string, client string, "
+                  "requested_at timestamp, received_at timestamp")
+
+
+def test_each_request_is_answered_once_across_batches_and_restarts(spark, scratch):
+    t = dt.datetime(2026, 3, 1, 9)
+    model = spark.createDataFrame([("the cat", "sat", 0.75), ("the cat", "ran", 0.25)],
+                                  "prefix string, word string, probability double")
+    first = [(1, 7, " The Cat", "web", t, t), (2, 7, "the", "web", t, t), (3, 7, "dogs", None, t, t)]
+    second = [(1, 7, " The Cat", "web", t, t), (4, 8, "the cat", "api", t, t + dt.timedelta(minutes=5))]
+    schema = spark.createDataFrame([], REQUEST_SCHEMA).schema
+
+    def stream():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/req/*")
+
+    spark.createDataFrame(first, REQUEST_SCHEMA).coalesce(1).write.parquet(f"{scratch}/req/b1")
+    jobs.answer_requests(stream(), model, f"{scratch}/answers")
+    spark.createDataFrame(second, REQUEST_SCHEMA).coalesce(1).write.parquet(f"{scratch}/req/b2")
+    out = jobs.answer_requests(stream(), model, f"{scratch}/answers")
+    got = {r.request_id: (r.query, [s.label for s in r.suggestions]) for r in out.collect()}
+    assert out.count() == 3
+    assert got == {1: ("the cat", ["sat", "ran"]), 3: ("dogs", []), 4: ("the cat", ["sat", "ran"])}
+
+
+def test_late_older_revision_changes_nothing_in_the_index(spark, scratch):
+    schema = "article_id bigint, title string, revised_at timestamp, body string"
+    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    # Made-up article revisions: the newer one arrives first, the older one later.
+    new = [(1, "A", t2, "cloud cloud rain"), (2, "B", t1, "sun cloud")]
+    old = [(1, "A", t1, "snow snow snow")]
+    spark.createDataFrame(new, schema).coalesce(1).write.parquet(f"{scratch}/art/b1")
+    spark.createDataFrame(old, schema).coalesce(1).write.parquet(f"{scratch}/art/b2")
+    src = spark.readStream.schema(spark.createDataFrame([], schema).schema).option("maxFilesPerTrigger", 1) \
+        .parquet(f"{scratch}/art/*")
+    out = jobs.keep_tfidf_index(src, f"{scratch}/index")
+    got = {(r.term, r.article_id): (r.tf, r.df) for r in out.collect()}
+    assert got == {("cloud", 1): (2, 2), ("rain", 1): (1, 1), ("sun", 2): (1, 1), ("cloud", 2): (1, 2)}
