@@ -50,6 +50,7 @@ from ({TERM_FREQUENCY_SQL}) t join ({DOCUMENT_FREQUENCY_SQL}) d using (term)
 
 
 def search_sql(terms: tuple[str, ...] = DEFAULT_TERMS, k: int = 100) -> str:
+    """DuckDB SQL of the TF-IDF search for the given terms."""
     listed = ", ".join("'" + t.lower().replace("'", "''") + "'" for t in terms)
     return f"""
 select term, rank, doc, tf, df, score from (
@@ -179,15 +180,18 @@ where rank <= 100
 
 
 def articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article dump."""
     return read(spark, folder, "articles")
 
 
 def markup_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Searchable text of every article row."""
     a = articles(spark, folder)
     return a.select("article_id", "revised_at", "title", clean_expr("body").alias("clean"))
 
 
 def corpus_size(spark: SparkSession, folder: str) -> DataFrame:
+    """N, the number of rows of the article dump."""
     return articles(spark, folder).agg(F.count(F.lit(1)).alias("n_docs"))
 
 
@@ -200,15 +204,18 @@ def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct titles containing each term."""
     return s.document_frequency(s.term_frequency(s.postings(articles(spark, folder))))
 
 
 def inverse_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Unsmoothed idf = ln(N / df) for every term of the dump."""
     a = articles(spark, folder)
     return s.inverse_document_frequency(s.document_frequency(s.term_frequency(s.postings(a))), s.corpus_size(a))
 
 
 def tfidf_all_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF score of every (term, title) pair of the dump."""
     a = articles(spark, folder)
     return s.scores(s.term_frequency(s.postings(a)), s.corpus_size(a))
 
@@ -255,6 +262,7 @@ def search_latest(latest: DataFrame, terms: list[str] | DataFrame | None, k: int
 
 def tfidf_search_latest(spark: SparkSession, folder: str, terms: tuple[str, ...] = DEFAULT_TERMS,
                         k: int = 100) -> DataFrame:
+    """TF-IDF search over the newest revision per article, with the article id as the document."""
     latest = materialize(s.latest_revisions(articles(spark, folder)), "latest_revisions")
     return search_latest(latest, list(terms), k).select("term", "rank", "article_id", "tf", "score")
 
@@ -279,34 +287,42 @@ def import_articles(spark: SparkSession, path: str, quarantine_path: str | None
 
 
 def arcs(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw link table."""
     return read(spark, folder, "arcs")
 
 
 def edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct links of the link table."""
     return g.distinct_edges(arcs(spark, folder))
 
 
 def distinct_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct links, self-loops and links to unknown pages kept."""
     return edges(spark, folder)
 
 
 def adjacency_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's distinct link targets as a sorted list, with its out-degree."""
     return g.adjacency(edges(spark, folder))
 
 
 def dangling_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of nodes, of nodes without out-links and of distinct links."""
     return g.dangling_count(edges(spark, folder))
 
 
 def degree_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """In-degree, out-degree and self-loop flag of every node."""
     return g.degree_stats(edges(spark, folder))
 
 
 def pagerank_one_round(spark: SparkSession, folder: str) -> DataFrame:
+    """One rank update from rank 1.0 at every source."""
     return g.one_round(edges(spark, folder))
 
 
 def missing_page_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Link targets with no article, with their linking pages and links."""
     return g.missing_pages(arcs(spark, folder), articles(spark, folder))
 
 
@@ -330,6 +346,7 @@ def all_node_ranks(spark: SparkSession, folder: str, iterations: int = 10) -> Da
 
 
 def pagerank_dangling(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten rounds of all-node PageRank with the dangling rank shared; resumable."""
     return all_node_ranks(spark, folder)
 
 
@@ -341,6 +358,7 @@ def pagerank_converged(spark: SparkSession, folder: str, max_rounds: int = 100,
 
 
 def top_pages(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The 100 most important articles by all-node PageRank, with their latest titles."""
     return g.top_pages(all_node_ranks(spark, folder), articles(spark, folder), k)
 
 

@@ -54,6 +54,7 @@ select n, rank, ngram, cnt from (
 
 # DuckDB: the next-word model of counted n-grams; threshold 2, top 5, orders up to 5.
 def model_sql(counts_sql: str, threshold: int = 2, top_n: int = 5, max_order: int = 5, group: str = "") -> str:
+    """DuckDB SQL of the next-word model built from an n-gram count query (optionally per group column)."""
     g = f"{group}, " if group else ""
     on_group = f" and c.{group} is not distinct from b.{group}" if group else ""
     return f"""
@@ -172,6 +173,7 @@ from cases
 
 
 def book_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw book lines table."""
     return read(spark, folder, "book_lines")
 
 
@@ -222,14 +224,17 @@ def ngram_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ngram_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per n-gram order: distinct n-grams, occurrences, and survivors (count above 2) over all book lines."""
     return ngrams.order_summary(corpus_counts(spark, folder))
 
 
 def top_ngrams(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 most frequent n-grams of each order in the book corpus, ties by n-gram."""
     return ngrams.top_ngrams(corpus_counts(spark, folder), 100)
 
 
 def approx_distinct_ngrams(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct n-grams per order (HyperLogLog++) with exact occurrence counts."""
     return ngrams.approx_distinct_per_order(ngrams.line_ngrams(book_lines(spark, folder)))
 
 

@@ -147,6 +147,7 @@ from h group by day
 
 
 def parsed_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the n-gram count dump with its parse."""
     return formats.parse_ngram_records(read(spark, folder, "ngram_counts"))
 
 
@@ -163,18 +164,22 @@ def ngram_tsv_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summed_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid count records summed per exact phrase."""
     return formats.summed_ngram_counts(parsed_counts(spark, folder))
 
 
 def ngram_prune(spark: SparkSession, folder: str, threshold: int = 2) -> DataFrame:
+    """Phrases of the count dump whose summed count is strictly above the threshold."""
     return summed_counts(spark, folder).where(F.col("cnt") > threshold).select("ngram", "n", "cnt")
 
 
 def prefix_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Every multi-word phrase of the count dump split into leading words and last word, with its count."""
     return lm.split_prefix(summed_counts(spark, folder))
 
 
 def next_word_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """All continuation probabilities of the count dump before any top-n cut."""
     return lm.next_word_probability(summed_counts(spark, folder))
 
 
@@ -194,6 +199,7 @@ def language_model_from_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_heap_variant(spark: SparkSession, folder: str) -> DataFrame:
+    """The alternative model of the count dump: phrases up to four words, top six continuations."""
     return lm.build_heap_model(summed_counts(spark, folder))
 
 
@@ -205,10 +211,12 @@ def model_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored model's cell versions."""
     return read(spark, folder, "model_cells")
 
 
 def stored_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The current value of every stored model cell."""
     return ms.current_model(stored_cells(spark, folder))
 
 
@@ -221,14 +229,17 @@ def model_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell-by-cell comparison of the model built from the count dump with the stored model."""
     return ms.diff(stored_model(spark, folder), model_from_counts(spark, folder))
 
 
 def model_current_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of every stored model cell, with its number of versions."""
     return ms.current_cells(stored_cells(spark, folder))
 
 
 def model_rows_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Each prefix's current predictions gathered into one map, as a key-value store serves them."""
     return ms.rows_wide(stored_model(spark, folder))
 
 
@@ -251,40 +262,50 @@ def import_model_text(spark: SparkSession, path: str, quarantine_path: str | Non
 
 
 def requests_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The autocomplete request log."""
     return read(spark, folder, "suggest_requests")
 
 
 def query_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup keys of logged requests whose term is present and long enough."""
     return ac.normalize_requests(requests_log(spark, folder))
 
 
 def prefix_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact-match lookup of the distinct logged queries in the current stored model."""
     return ac.prefix_lookup(stored_model(spark, folder), ac.distinct_queries(requests_log(spark, folder)))
 
 
 def suggestion_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches of the distinct logged queries ranked for display."""
     return ms.rank_suggestions(prefix_lookup(spark, folder))
 
 
 def autocomplete_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct logged query with its ordered suggestion list and its JSON."""
     return ac.autocomplete(stored_model(spark, folder), ac.distinct_queries(requests_log(spark, folder)))
 
 
 def autocomplete_back_off(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggestions for the distinct logged queries, falling back to shorter trailing word runs."""
     return ac.back_off(stored_model(spark, folder), ac.distinct_queries(requests_log(spark, folder)))
 
 
 def autocomplete_miss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged queries the stored model cannot answer, with their requests and sessions."""
     return ac.miss_report(requests_log(spark, folder), stored_cells(spark, folder))
 
 
 def autocomplete_daily_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many logged requests the stored model could answer."""
     return ac.daily_hit_rate(requests_log(spark, folder), stored_cells(spark, folder))
 
 
 def request_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client, approximate quantiles of the keystroke-to-log delay."""
     return ac.delay_quantiles(requests_log(spark, folder))
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per typing session: span, requests and the final normalized query."""
     return ac.session_summary(requests_log(spark, folder))
