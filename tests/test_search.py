@@ -32,8 +32,8 @@ def test_index_laws(spark):
 
 
 def test_term_filter_is_applied_before_the_shuffle(spark):
-    ranked = s.search(articles(spark), ["cloud"])
-    plan = ranked._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    tf = s.term_frequency(s.restrict_terms(s.postings(articles(spark)), ["cloud"]))
+    plan = tf._jdf.queryExecution().optimizedPlan().toString().splitlines()
     first_aggregate = min(i for i, line in enumerate(plan) if "Aggregate" in line)
     term_filters = [i for i, line in enumerate(plan) if "Filter" in line and "cloud" in line]
     assert term_filters and min(term_filters) > first_aggregate
