@@ -11,9 +11,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A single unsplittable file gives one scan task; expanding it (n-grams, postings) in one task would
     serialize the heaviest step. Large inputs already have many partitions and pass through unchanged,
-    so this never adds a shuffle at scale.
+    so this never adds a shuffle at scale; plans that already shuffle are left as they are.
     """
-    if df.isStreaming:
+    if df.isStreaming or _has_shuffle(df):
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
@@ -21,6 +21,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+def _has_shuffle(df: DataFrame) -> bool:
+    """True when the plan already shuffles: its partition count then comes from the shuffle, and asking an
+    adaptive plan for its partitions would run the upstream stages just to find out."""
+    plan = df._jdf.queryExecution().executedPlan()
+    return plan.nodeName() == "AdaptiveSparkPlan" or "Exchange" in plan.toString()
+
+
 def latest_by(order: list[Column | str], value: list[str]) -> Column:
     """Aggregate expression: the struct of ``value`` columns from the row with the greatest ``order`` struct.
 
