@@ -289,7 +289,7 @@ def language_model_build(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """One next-word model per catalogue language (trimmed, lowercased; unknown language is its own group)."""
     books = read(spark, folder, "books").select("book_id", F.lower(strip_controls("language")).alias("language"))
-    lines = book_lines(spark, folder).select("book_id", "line").join(books, "book_id", "left")
+    lines = spread(book_lines(spark, folder).select("book_id", "line")).join(books, "book_id", "left")
     model = lm.model_from_lines(lines, group=["language"])
     return model.select("language", "prefix", "word", "probability", "rank")
 
