@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpusrank.functions.text import ascii_tokens, split_lines, strip_controls
 from corpusrank.operators import language_model as lm
-from corpusrank.operators import ngrams
+from corpusrank.operators import ngrams, sketches
 from corpusrank.operators.common import spread
 from corpusrank.plans.tables import read
 from corpusrank.session import job_path, materialize
@@ -130,9 +130,10 @@ APPROX_DISTINCT_SQL = f"""
 select n, count(*) as distinct_estimate, sum(cnt)::bigint as occurrences from ({NGRAM_COUNTS_SQL}) group by n
 """
 
-HEAVY_HITTERS_SQL = f"""
+# DuckDB: exact counts and per-order totals, to check the frequent-item bounds.
+NGRAM_SHARES_SQL = f"""
 with c as ({NGRAM_COUNTS_SQL}), t as (select n, sum(cnt) as total from c group by n)
-select c.n, c.ngram, c.cnt as cnt_estimate from c join t using (n) where c.cnt >= 0.001 * t.total
+select c.n, c.ngram, c.cnt, t.total from c join t using (n)
 """
 
 _EXISTING_COUNTS_SQL = """
@@ -239,19 +240,14 @@ def approx_distinct_ngrams(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ngram_heavy_hitters(spark: SparkSession, folder: str, share: float = 0.001) -> DataFrame:
-    """N-grams making up at least ``share`` of all occurrences of their order, with their counts.
+    """N-grams making up at least ``share`` of all occurrences of their order, with estimated counts.
 
-    Per-order totals come from line lengths alone (no expansion); counts are exact, so the estimate equals
-    the count.
+    Per-order totals come from line lengths alone (no expansion); the n-grams themselves go through a
+    per-partition frequent-item summary, so only bounded summaries are shuffled (see ``sketches``).
     """
     lines = book_lines(spark, folder)
-    totals = ngrams.occurrences_per_order(lines).collect()
-    cut = {int(r["n"]): share * int(r["occurrences"]) for r in totals}
-    counts = ngrams.ngram_counts_of_lines(lines)
-    cond = F.lit(False)
-    for n, c in cut.items():
-        cond = cond | ((F.col("n") == n) & (F.col("cnt") >= F.lit(c)))
-    return counts.where(cond).select("n", "ngram", F.col("cnt").alias("cnt_estimate"))
+    totals = {int(r["n"]): int(r["occurrences"]) for r in ngrams.occurrences_per_order(lines).collect()}
+    return sketches.frequent_ngrams(ngrams.line_ngrams(lines), totals, share)
 
 
 def boilerplate_lines(spark: SparkSession, folder: str, min_books: int = 3) -> DataFrame:

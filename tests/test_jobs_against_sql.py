@@ -20,7 +20,6 @@ CASES = [
     (books.language_model_build, books.LANGUAGE_MODEL_SQL),
     (books.language_model_by_language, books.LANGUAGE_MODEL_BY_LANGUAGE_SQL),
     (books.document_lines, books.DOCUMENT_LINES_SQL),
-    (books.ngram_heavy_hitters, books.HEAVY_HITTERS_SQL),
     (models.ngram_tsv_parse, models.NGRAM_PARSE_SQL),
     (models.prefix_split, models.PREFIX_SPLIT_SQL),
     (models.next_word_probability, models.NEXT_WORD_PROBABILITY_SQL),
@@ -148,3 +147,16 @@ def test_count_job_text_files_hold_the_counts(spark, data_dir):
     table = VersionedTable(spark, job_path(spark, "tables", "ngram_counts_tsv"), fmt="text")
     back = formats.accepted(formats.read_ngram_tsv(spark, table.version_path(table.latest_version())), ["ngram", "n", "cnt"])
     assert sorted(back.collect()) == sorted(counts.collect())
+
+
+def test_heavy_hitters_meet_the_frequent_item_bounds(spark, data_dir):
+    from helpers import duck_rows
+    for folder in folders(data_dir) + [os.path.join(data_dir, "sf0.01")]:
+        got = {(r.n, r.ngram): r.cnt_estimate for r in books.ngram_heavy_hitters(spark, folder).collect()}
+        exact = {(n, g): (c, t) for n, g, c, t in duck_rows(folder, books.NGRAM_SHARES_SQL, ["n", "ngram", "cnt", "total"])}
+        for key, (c, t) in exact.items():
+            if c >= 0.001 * t:
+                assert key in got, key
+            if key in got:
+                assert c >= 0.0009 * t and c - 0.0001 * t <= got[key] <= c, key
+        assert set(got) <= set(exact)
