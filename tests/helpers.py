@@ -35,8 +35,23 @@ def duck_rows(folder, sql, columns):
     return sorted((tuple(canon(x) for x in r) for r in got), key=repr)
 
 
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _key(row):
+    return repr(tuple(x for x in row if not isinstance(x, float)))
+
+
 def assert_same(df, folder, sql):
+    """Same rows as the SQL; doubles are compared to 6 places, with a tolerance for summation order."""
     got = rows(df)
     exp = duck_rows(folder, sql, df.columns)
     assert len(got) == len(exp)
-    assert got == exp
+    if got != exp:
+        got, exp = sorted(got, key=_key), sorted(exp, key=_key)
+        assert all(_close(a, b) for a, b in zip(got, exp)), [(a, b) for a, b in zip(got, exp) if not _close(a, b)][:3]
