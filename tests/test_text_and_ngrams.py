@@ -68,3 +68,17 @@ def test_normalize_query_and_lines(spark):
     df = spark.createDataFrame([(" The Cat \t",), ("the cat,",), ("a\r\nb\rc\nd\n",), ("",)], "v string")
     assert [r.q for r in df.select(normalize_query("v").alias("q")).collect()] == ["the cat", "the cat,", "a\r\nb\rc\nd", ""]
     assert [r.l for r in df.select(split_lines("v").alias("l")).collect()][2:] == [["a", "b", "c", "d", ""], [""]]
+
+
+def test_spread_runs_no_job_and_leaves_shuffled_plans_alone(spark):
+    from corpusrank.operators.common import spread
+    tracker = spark.sparkContext.statusTracker()
+    shuffled = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    scan = lines(spark)
+    spark.sparkContext.setJobGroup("spread-check", "spread-check")
+    try:
+        assert spread(shuffled) is shuffled
+        spread(scan)
+        assert tracker.getJobIdsForGroup("spread-check") == []
+    finally:
+        spark.sparkContext.setJobGroup("", "")
