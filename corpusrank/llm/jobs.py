@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusrank.llm import decontamination, language_id, near_duplicates, packing, quality_rules, repeated_passages, url_filter
+from corpusrank.llm import (
+    decontamination,
+    html_text,
+    language_id,
+    language_model_scores,
+    near_duplicates,
+    packing,
+    quality_model,
+    quality_rules,
+    repeated_passages,
+    url_filter,
+)
 
 #: Which sites to take pages from, and which parts of them to leave out.
 SITE_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
@@ -76,3 +87,25 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_duplicates.near_duplicate_groups(
         _table(spark, folder, "documents"), shingle_words=SHINGLE_WORDS, radius=SIMHASH_RADIUS)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality score of each document; a fifth of the labels is held out to measure it."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(_fold("doc_id", 5) != 0).select("doc_id", "quality")
+    model = quality_model.fit(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = docs.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each document under a language model learned from six sevenths of them."""
+    held_out = _fold("doc_id", 7) == 2
+    scores = language_model_scores.score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each crawled page."""
+    texts = html_text.extract_pages(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -49,3 +49,28 @@ def sums_by_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` in each range ``offsets[i]:offsets[i + 1]``; empty ranges give 0."""
     total = np.concatenate([np.zeros(1, np.int64 if values.dtype.kind in "bui" else np.float64), np.cumsum(values)])
     return total[offsets[1:]] - total[offsets[:-1]]
+
+
+_RANDOM = np.random.default_rng(20)
+_BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_PLACE_CODES = _RANDOM.integers(1, 2**63, 1 << 14, dtype=np.uint64) | np.uint64(1)
+
+
+def token_runs(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens are runs of bytes of one kind within a text; kind 0 separates them.
+
+    ``kinds`` gives the kind of each byte value. Returns each token's 64-bit hash, its text, and its last byte.
+    """
+    if not len(data):
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    kind = kinds[data]
+    new = np.ones(len(data), bool)
+    new[1:] = kind[1:] != kind[:-1]
+    new[offsets[:-1][np.diff(offsets) > 0]] = True
+    start = np.flatnonzero(new)
+    place = np.arange(len(data)) - np.repeat(start, np.diff(np.append(start, len(data))))
+    hashes = np.add.reduceat(_BYTE_CODES[data] * _PLACE_CODES[place % len(_PLACE_CODES)], start)
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+    end = np.append(start[1:], len(data)) - 1
+    real = kind[start] > 0
+    return hashes[real], (np.searchsorted(offsets, start, side="right") - 1)[real], end[real]
