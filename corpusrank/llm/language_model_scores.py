@@ -44,7 +44,9 @@ def text_tokens(texts: pa.Array | pa.ChunkedArray, most_bytes: int = SLICE_BYTES
         part = offsets[a:b + 1]
         letters = lower_ascii(data[part[0]:part[-1]])
         words, text, last = token_runs(letters, part - part[0], KINDS)
-        ending = (letters[last].astype(np.int64) * 31 + letters[np.maximum(last - 1, 0)] * (letters[np.maximum(last - 1, 0)] > 32)) * 2654435761 >> 11
+        before = np.maximum(last - 1, 0)
+        longer = (last > (part - part[0])[text]) & (KINDS[letters[before]] > 0)
+        ending = (letters[last].astype(np.int64) * 31 + letters[before] * longer) * 2654435761 >> 11
         words = words & ~np.uint64(ENDINGS - 1) | (ending % (ENDINGS - 1) + 1).astype(np.uint64)
         ends = np.searchsorted(text, np.arange(b - a), side="right") + np.arange(b - a)
         tokens = np.full(len(words) + b - a, END_OF_TEXT)
