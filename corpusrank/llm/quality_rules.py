@@ -7,6 +7,7 @@ them. Everything runs as built-in Spark expressions on one row at a time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +28,11 @@ class LanguageReference:
     word_shares: tuple[float, ...]
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def text_words(text: Column) -> Column:
     """Runs of characters other than ASCII white space; null has none."""
     return F.coalesce(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
@@ -35,8 +41,11 @@ def text_words(text: Column) -> Column:
 def class_counts(text: Column) -> Column:
     """Characters of each class, as an array."""
     runs = [F.length(text) - F.length(F.regexp_replace(text, c, "")) for c in CHARACTER_CLASSES]
-    return F.transform(F.array(F.array(*runs)), lambda r: F.concat(r, F.array(
-        F.length(text) - F.aggregate(r, F.lit(0), lambda a, b: a + b))))[0]
+    return _let(F.array(*runs), lambda r: F.concat(r, F.array(F.length(text) - _total(r))))
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0), lambda a, b: a + b)
 
 
 def repeated_words(words: Column) -> Column:
@@ -45,18 +54,17 @@ def repeated_words(words: Column) -> Column:
     pair = lambda a, b, k: F.zip_with(a, shifted(b, k), lambda x, y: F.xxhash64(x, y))
     count = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
     single = F.transform(words, lambda w: F.xxhash64(w))
-    let = lambda value, body: F.transform(F.array(value), body)[0]
-    grams = let(single, lambda h: let(pair(h, h, 1), lambda two: F.slice(pair(pair(two, two, 2), h, 4), 1, count)))
+    grams = _let(single, lambda h: _let(pair(h, h, 1), lambda two: F.slice(pair(pair(two, two, 2), h, 4), 1, count)))
 
     def covered(g: Column) -> Column:
         placed = F.sort_array(F.transform(g, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        twice = let(placed, lambda s: F.filter(s, lambda x, i: (
+        twice = _let(placed, lambda s: F.filter(s, lambda x, i: (
             F.coalesce(F.get(s, i - 1)["h"] == x["h"], F.lit(False)) | F.coalesce(F.get(s, i + 1)["h"] == x["h"], F.lit(False)))))
         state = F.struct(F.lit(0).alias("n"), F.lit(0).alias("until"))
         return F.aggregate(F.sort_array(F.transform(twice, lambda x: x["i"])), state, lambda s, i: F.struct(
             (s["n"] + i + REPEAT_WINDOW - F.greatest(i, s["until"])).alias("n"), (i + REPEAT_WINDOW).alias("until")), lambda s: s["n"])
 
-    return let(grams, lambda g: F.when(F.size(F.array_distinct(g)) == F.size(g), 0).otherwise(covered(g)))
+    return _let(grams, lambda g: F.when(F.size(F.array_distinct(g)) == F.size(g), 0).otherwise(covered(g)))
 
 
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang", common_words: int = 12) -> list[LanguageReference]:
@@ -79,9 +87,9 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang",
 
 def js_distance(counts: Column, shares: tuple[float, ...]) -> Column:
     """Jensen-Shannon distance (0 to 1) between counts and reference shares."""
-    total = F.greatest(F.aggregate(counts, F.lit(0), lambda a, b: a + b), F.lit(1))
     part = lambda a, b: F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(0.0)
-    terms = F.zip_with(counts, F.array(*map(F.lit, shares)), lambda n, q: (part(n / total, q) + part(q, n / total)) / 2)
+    found = _let(counts, lambda c: _let(F.greatest(_total(c), F.lit(1)), lambda total: F.transform(c, lambda n: n / total)))
+    terms = F.zip_with(found, F.array(*map(F.lit, shares)), lambda p, q: (part(p, q) + part(q, p)) / 2)
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
@@ -96,12 +104,11 @@ def divergence(references: list[LanguageReference], words: Column, classes: Colu
         each = []
         for r in references:
             counts = [((F.length(text) - F.length(F.replace(text, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2)).cast("int") for w in r.words]
-            all_counts = F.transform(F.array(F.array(*counts)), lambda c: F.concat(c, F.array(
-                F.size(words) - F.aggregate(c, F.lit(0), lambda a, b: a + b))))[0]
+            all_counts = _let(F.array(*counts), lambda c: F.concat(c, F.array(F.size(words) - _total(c))))
             each.append((js_distance(classes, r.classes) + js_distance(all_counts, r.word_shares)) / 2)
         return F.array_min(F.array(*each))
 
-    return F.transform(F.array(listed), distances)[0]
+    return _let(listed, distances)
 
 
 def judge_quality(docs: DataFrame, references: list[LanguageReference], doc_id: str = "doc_id", text: str = "text",
