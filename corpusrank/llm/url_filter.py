@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 #: Words that mark a host as advertising, adult, gambling, counterfeit or spam when they stand as a name part.
 UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "escort", "gambling", "payday", "pills", "poker", "porn", "sex", "spam",
                        "tracker", "viagra", "warez", "xxx")
+#: So many rules at most are sent to every task; more are joined by token instead.
+RULES_PER_BROADCAST = 100_000
 TOKEN = r"[^./?#:&=_\-]+"
 
 
@@ -57,12 +59,14 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
     sites = rows.groupBy("host", "path").count()
     tokens = sites.select("host", "path", "count", F.explode(F.array_distinct(F.regexp_extract_all(
         F.concat("host", "path"), F.lit(TOKEN), F.lit(0)))).alias("token"))
+    few = rules.count() <= RULES_PER_BROADCAST
     literals = rules.select(F.explode("tokens").alias("token")).distinct()
+    literals = F.broadcast(literals) if few else literals
     seen = tokens.join(literals, "token", "left_semi").groupBy("token").agg(F.sum("count").alias("seen"))
     rarest = (rules.withColumn("token", F.explode("tokens")).join(seen, "token", "left")
               .groupBy("pattern", "rule", "action", "priority")
               .agg(F.min_by("token", F.struct(F.coalesce("seen", F.lit(0)), "token")).alias("token")))
-    matched = tokens.join(rarest, "token").where(F.expr("concat(host, path) rlike pattern"))
+    matched = tokens.join(F.broadcast(rarest) if few else rarest, "token").where(F.expr("concat(host, path) rlike pattern"))
     best = matched.groupBy("host", "path").agg(F.min(F.struct((-F.col("priority")).alias("order"), "rule", "action")).alias("best"))
     judged = rows.join(best, ["host", "path"], "left")
     return judged.select(*[c for c in rows.columns if c not in ("host", "path")], "host", "path",
