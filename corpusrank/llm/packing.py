@@ -7,12 +7,11 @@ does not fit is cut, and its rest is the next seed, so only the last sequence of
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,31 +23,56 @@ CACHED_WORDS = 400_000
 SEQUENCES_PER_SHARD = 1 << 32
 
 
-@cache
-def _tokenizer(path: str):
-    """The tokenizer, and the ids of words met so far; one of each per Python worker."""
-    from tokenizers import Tokenizer
+#: How the word tokenizer splits lower-case text, and the characters that stand for bytes in its vocabulary.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_NAMES = {b: chr(b) for b in _SHOWN} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*_SHOWN}))}
+_NAMES = {c: "".join(_BYTE_NAMES[b] for b in chr(c).encode()) for c in range(256)}
+
+
+class WordEncoder:
+    """Token ids of whole texts, for tokenizers whose words end in ``</w>`` and never reach across white space.
+
+    Words of Latin-1 characters are split here and each part is encoded once, which takes half the time; the
+    tokenizer itself encodes all others. What is remembered is bounded and starts afresh when full.
+    """
 
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Tokenizer.from_file(path), {}
+    def __init__(self, path: str) -> None:
+        from tokenizers import Tokenizer
 
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.words, self.parts = self.tokenizer.model, {}, {}
 
-def _token_ids(texts: list[str], path: str) -> Iterator[bytes]:
-    """Little-endian 32-bit ids of each text. The tokenizer never joins characters across white space, so each
-    distinct word is encoded once; texts with the control characters that only Python counts as space go whole."""
-    tokenizer, known = _tokenizer(path)
-    encode = lambda batch: [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch(batch, add_special_tokens=False)]
-    for text in texts:
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def word(self, word: str) -> bytes:
+        if max(word) > "ÿ" or "<|" in word:
+            return self.whole(word)
+        ids = b""
+        for part in PARTS.findall(word.lower()):
+            if part not in self.parts:
+                self.parts[part] = np.array([t.id for t in self.model.tokenize(part.translate(_NAMES))], "<u4").tobytes()
+            ids += self.parts[part]
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Little-endian 32-bit ids; texts with control characters that only Python counts as space go whole."""
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            yield encode([text])[0]
-            continue
+            return self.whole(text)
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+            self.parts.clear()
         words = text.split()
-        if new := list(set(words).difference(known)):
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, encode(new)))
-        yield b"".join(map(known.__getitem__, words))
+        for word in set(words).difference(self.words):
+            self.words[word] = self.word(word)
+        return b"".join(map(self.words.__getitem__, words))
+
+
+@cache
+def _encoder(path: str) -> WordEncoder:
+    """One encoder per Python worker and tokenizer."""
+    return WordEncoder(path)
 
 
 def token_ids(text: Column, tokenizer_path: str) -> Column:
@@ -57,7 +81,8 @@ def token_ids(text: Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def tokenize(texts: pa.Array) -> pa.Array:
-        return pa.array([ids + end for ids in _token_ids([x.as_py() or "" for x in texts], tokenizer_path)], pa.binary())
+        encode = _encoder(tokenizer_path).encode
+        return pa.array([encode(x.as_py() or "") + end for x in texts], pa.binary())
 
     return tokenize(text)
 
