@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000..U+0020 (controls and the ASCII space), which servers and Java's trim() strip from both ends.
-CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+CONTROLS = "".join(map(chr, range(0x21)))
 # Line breaks: a CR LF pair, a lone CR or a lone LF.
 LINE_BREAK = r"\r\n|\r|\n"
 # Markup: every shortest span from '<' to the next '>'.
@@ -31,7 +31,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip_controls(c: Column | str) -> Column:
     """Remove characters U+0000..U+0020 at both ends; unlike Spark's trim() this also removes tabs and CRs."""
-    return F.regexp_replace(col_of(c), CONTROL_EDGES, "")
+    return F.btrim(col_of(c), F.lit(CONTROLS))
 
 
 def ascii_normalize(c: Column | str) -> Column:

@@ -73,10 +73,9 @@ def miss_report(requests: DataFrame, model: DataFrame, min_length: int = MIN_LEN
     q = normalize_requests(requests.dropDuplicates(["request_id"]), "term", min_length,
                            keep=["request_id", "session_id"])
     prefixes = model.select(F.col("prefix").alias("query")).distinct()
-    misses = q.join(prefixes, "query", "left_anti")
     # Request ids are unique after the dedup, so counting rows counts distinct requests.
-    return misses.groupBy("query").agg(F.count(F.lit(1)).alias("requests"),
-                                       F.count_distinct("session_id").alias("sessions"))
+    per_query = q.groupBy("query").agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("session_id").alias("sessions"))
+    return per_query.join(prefixes, "query", "left_anti")
 
 
 def daily_hit_rate(requests: DataFrame, model: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -86,12 +85,14 @@ def daily_hit_rate(requests: DataFrame, model: DataFrame, min_length: int = MIN_
         F.when(long_enough(F.col("term"), min_length), normalize_query("term")).alias("query"),
     )
     prefixes = model.select(F.col("prefix").alias("_p")).distinct().withColumn("_hit", F.lit(True))
-    tagged = r.join(prefixes, r["query"] == prefixes["_p"], "left")
     # Request ids are unique after the dedup and prefixes are distinct, so plain counts are distinct counts.
+    per_query = r.groupBy("day", "query").agg(F.count(F.lit(1)).alias("n"))
+    tagged = per_query.join(prefixes, per_query["query"] == prefixes["_p"], "left")
+    total = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0)).cast("bigint")
     agg = tagged.groupBy("day").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count("query").alias("eligible"),
-        F.count("_hit").alias("hits"),
+        F.sum("n").cast("bigint").alias("requests"),
+        total(F.col("query").isNotNull()).alias("eligible"),
+        total(F.col("_hit").isNotNull()).alias("hits"),
     )
     rate = F.when(F.col("eligible") > 0, F.col("hits") / F.col("eligible"))
     return agg.select("day", "requests", "eligible", "hits", rate.alias("hit_rate"))

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpusrank.functions.text import markup_clean as clean_expr
+from corpusrank.functions.text import markup_clean as clean_expr, strip_controls
 from corpusrank.operators import autocomplete as ac
 from corpusrank.operators import graph as g
 from corpusrank.operators import search as s
-from corpusrank.plans.tables import read, table_path
+from corpusrank.plans.tables import corpus_key, read, table_path
 from corpusrank.session import job_path, materialize
 from corpusrank.sources import formats
-from corpusrank.sources.tables import VersionedTable
+from corpusrank.sources.tables import VersionedTable, source_key
 
 DEFAULT_TERMS = ("cloud",)
 
@@ -160,6 +160,17 @@ top as (select id, pagerank, (row_number() over (order by round(pagerank, 6) des
 select top.rank, top.id, top.pagerank, t.title from top left join t using (id) where top.rank <= 100
 """
 
+TOP_BY_LANGUAGE_SQL = f"""
+with r as ({PAGERANK_DANGLING_SQL}),
+t as (select article_id as id, arg_max(title, (revised_at, title)) as title from articles group by article_id),
+l as (select article_id as id, lower(regexp_replace(language, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) as language from article_languages)
+select language, rank, id, pagerank, title from (
+  select language, id, pagerank, title,
+         (row_number() over (partition by language order by round(pagerank, 6) desc, id))::int as rank
+  from r join t using (id) left join l using (id))
+where rank <= 100
+"""
+
 SEARCH_WITH_PAGERANK_SQL = f"""
 with l as ({LATEST_REVISION_SQL}),
 p as (select article_id, term from (
@@ -198,7 +209,7 @@ def corpus_size(spark: SparkSession, folder: str) -> DataFrame:
 def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Build the inverted index (term, title, tf) and store it as a table clustered by term."""
     tf = s.term_frequency(s.postings(articles(spark, folder)))
-    table = VersionedTable(spark, job_path(spark, "tables", "term_index"))
+    table = VersionedTable(spark, job_path(spark, "tables", "term_index", corpus_key(folder)))
     v = table.write(tf.repartitionByRange("term", "doc").sortWithinPartitions("term", "doc"))
     return table.read(v)
 
@@ -223,39 +234,53 @@ def tfidf_all_scores(spark: SparkSession, folder: str) -> DataFrame:
 def tfidf_search(spark: SparkSession, folder: str, terms: tuple[str, ...] = DEFAULT_TERMS, k: int = 100) -> DataFrame:
     """Rank titles for each term and also write each term's ranking as ``title<TAB>score`` lines."""
     result = s.search(articles(spark, folder), list(terms), k)
-    table = VersionedTable(spark, job_path(spark, "tables", "tfidf_search"))
+    table = VersionedTable(spark, job_path(spark, "tables", "tfidf_search", corpus_key(folder)))
     v = table.write(result)
     stored = table.read(v)
-    formats.write_ranking_text(formats.ranking_lines(stored), job_path(spark, "exports", "tfidf_ranking"))
+    formats.write_ranking_text(stored, job_path(spark, "exports", "tfidf_ranking", corpus_key(folder)))
     return stored
 
 
 def ranking_export(spark: SparkSession, folder: str, term: str = "cloud", k: int = 100) -> DataFrame:
     """Write one term's ranking as ``title<TAB>score`` lines, in rank order, to a single text file."""
-    lines = formats.ranking_lines(s.search(articles(spark, folder), [term], k))
-    out = job_path(spark, "exports", "ranking")
-    staged = VersionedTable(spark, job_path(spark, "tables", "ranking_lines"))
-    stored = staged.read(staged.write(lines))
-    formats.write_ranking_text(stored, out)
-    return stored
+    ranking = materialize(s.search(articles(spark, folder), [term], k), "ranking")
+    formats.write_ranking_text(ranking, job_path(spark, "exports", "ranking", corpus_key(folder)))
+    return formats.ranking_lines(ranking)
 
 
 def article_latest_revision(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the dump into the table of newest revisions keyed by article id (newer revisions win)."""
-    table = VersionedTable(spark, job_path(spark, "tables", "latest_articles", _key(folder)))
-    merged = s.upsert_revisions(None, articles(spark, folder))
-    v = table.write(merged.repartitionByRange("article_id").sortWithinPartitions("article_id"))
-    return table.read(v)
+    key = source_key(spark, table_path(folder, "articles"))
+    return merge_dump(articles(spark, folder), job_path(spark, "tables", "latest_articles", key))
+
 
+def merge_dump(dump: DataFrame, table_path: str) -> DataFrame:
+    """Fold a dump into the stored table of newest revisions and return the table.
 
-def _key(folder: str) -> str:
-    import hashlib
-    return hashlib.sha1(folder.encode()).hexdigest()[:16]
+    The checksums of all dumps merged so far are stored with the table, so merging one again changes nothing.
+    """
+    spark = dump.sparkSession
+    table = VersionedTable(spark, table_path)
+    checksum = _checksum(dump.select("article_id", "title", "revised_at", "body"))
+    stored = table.read() if table.exists() else None
+    merged = stored.select("merged").first() if stored is not None else None
+    if merged and checksum in merged[0]:
+        return stored.drop("merged")
+    done = [*(merged[0] if merged else []), checksum]
+    rows = s.upsert_revisions(stored, dump).withColumn("merged", F.array(*map(F.lit, done)))
+    return table.read(table.write(rows.repartitionByRange("article_id").sortWithinPartitions("article_id"))).drop("merged")
 
 
-def search_latest(latest: DataFrame, terms: list[str] | DataFrame | None, k: int = 100) -> DataFrame:
+def _checksum(rows: DataFrame) -> str:
+    """Identifies a table's rows whatever their order: their number, and two sums over their hashes."""
+    h = F.xxhash64(*rows.columns)
+    n, mixed, total = rows.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(h.cast("decimal(38,0)"))).first()
+    return f"{n}-{mixed or 0}-{total or 0}"
+
+
+def search_latest(latest: DataFrame, terms: list[str] | DataFrame | None, k: int = 100, n: int | None = None) -> DataFrame:
     """TF-IDF search over newest revisions with the article id as the document; N = distinct article ids."""
-    n = latest.count()
+    n = latest.count() if n is None else n
     ranked = s.search(latest, terms, k, doc="article_id", n_docs=n)
     return ranked.select("term", "rank", F.col("doc").alias("article_id"), "tf", "df", "score")
 
@@ -263,8 +288,14 @@ def search_latest(latest: DataFrame, terms: list[str] | DataFrame | None, k: int
 def tfidf_search_latest(spark: SparkSession, folder: str, terms: tuple[str, ...] = DEFAULT_TERMS,
                         k: int = 100) -> DataFrame:
     """TF-IDF search over the newest revision per article, with the article id as the document."""
-    latest = materialize(s.latest_revisions(articles(spark, folder)), "latest_revisions")
-    return search_latest(latest, list(terms), k).select("term", "rank", "article_id", "tf", "score")
+    latest = s.latest_revisions(articles(spark, folder))
+    return search_latest(latest, list(terms), k, distinct_articles(articles(spark, folder))).select(
+        "term", "rank", "article_id", "tf", "score")
+
+
+def distinct_articles(dump: DataFrame) -> int:
+    """Number of articles, from the id column alone."""
+    return dump.select("article_id").distinct().count()
 
 
 def search_logged_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -277,7 +308,7 @@ def search_logged_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFr
 
 def import_articles(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
     """Read article dump text files into ``doc, text``; lines with fewer than four fields are quarantined."""
-    parsed = formats.parse_article_lines(formats.read_text_lines(spark, path))
+    parsed = formats.parse_article_lines(formats.read_records(spark, path))
     if quarantine_path:
         formats.quarantine(formats.rejected(parsed, ["line"]), quarantine_path)
     return formats.accepted(parsed, ["doc", "text"])
@@ -328,8 +359,8 @@ def missing_page_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def pagerank(spark: SparkSession, folder: str, iterations: int = 10) -> DataFrame:
     """Ten rounds of PageRank keeping only nodes that receive rank; ranks saved as a table."""
-    store = g.RoundStore(job_path(spark, "runs", "pagerank", _key(folder), f"{_run_id()}"))
-    return g.pagerank(edges(spark, folder), iterations, store=store)
+    store = g.RoundStore(job_path(spark, "runs", "pagerank", corpus_key(folder), f"{_run_id()}"))
+    return g.pagerank(materialize(edges(spark, folder), "edges"), iterations, store=store)
 
 
 def _run_id() -> str:
@@ -338,10 +369,11 @@ def _run_id() -> str:
 
 
 def all_node_ranks(spark: SparkSession, folder: str, iterations: int = 10) -> DataFrame:
-    """All-node PageRank; a stopped run resumes from its last finished round (rounds are stored tables)."""
-    base = job_path(spark, "runs", "pagerank_dangling", _key(table_path(folder, "arcs")) + f"-i{iterations}")
+    """All-node PageRank; a stopped run over the same links resumes from its last finished round."""
+    links = materialize(edges(spark, folder), "edges")
+    base = job_path(spark, "runs", "pagerank_dangling", f"{_checksum(links)}-i{iterations}")
     store = g.RoundStore(g.resumable_run_folder(spark, base))
-    ranks, _ = g.pagerank_all_nodes(edges(spark, folder), iterations, store=store)
+    ranks, _ = g.pagerank_all_nodes(links, iterations, store=store)
     return ranks
 
 
@@ -353,7 +385,7 @@ def pagerank_dangling(spark: SparkSession, folder: str) -> DataFrame:
 def pagerank_converged(spark: SparkSession, folder: str, max_rounds: int = 100, epsilon: float = 1e-6) -> DataFrame:
     """All-node PageRank iterated until sum |new - old| < epsilon * V (or ``max_rounds``), with the round count."""
     store = g.RoundStore(job_path(spark, "runs", "pagerank_converged", _run_id()))
-    ranks, rounds = g.pagerank_all_nodes(edges(spark, folder), max_rounds, store=store, tolerance=epsilon)
+    ranks, rounds = g.pagerank_all_nodes(materialize(edges(spark, folder), "edges"), max_rounds, store=store, tolerance=epsilon)
     return ranks.withColumn("rounds", F.lit(rounds).cast("int"))
 
 
@@ -362,11 +394,25 @@ def top_pages(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return g.top_pages(all_node_ranks(spark, folder), articles(spark, folder), k)
 
 
+def pagerank_top_by_language(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The ``k`` most important articles of each language, ranked within the link graph of all languages.
+
+    Language codes count as equal whatever their case and outer spaces; articles without one are a group of
+    their own. Ids that only occur in links are not listed.
+    """
+    languages = read(spark, folder, "article_languages").select(
+        F.col("article_id").alias("id"), F.lower(strip_controls("language")).alias("language"))
+    pages = all_node_ranks(spark, folder).join(g.latest_titles(articles(spark, folder)), "id").join(languages, "id", "left")
+    order = Window.partitionBy("language").orderBy(F.round("pagerank", 6).desc(), "id")
+    ranked = pages.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("language", "rank", "id", "pagerank", "title")
+
+
 def search_with_pagerank(spark: SparkSession, folder: str, terms: tuple[str, ...] = DEFAULT_TERMS,
                          k: int = 100) -> DataFrame:
     """Rank a term's articles by TF-IDF score times the article's all-node PageRank (nulls last)."""
-    latest = materialize(s.latest_revisions(articles(spark, folder)), "latest_revisions")
-    n = latest.count()
+    latest = s.latest_revisions(articles(spark, folder))
+    n = distinct_articles(articles(spark, folder))
     post = s.restrict_terms(s.postings(latest, doc="article_id"), list(terms))
     scored = s.scores(s.term_frequency(post), n).withColumnRenamed("doc", "article_id")
     ranks = all_node_ranks(spark, folder).withColumnRenamed("id", "article_id")

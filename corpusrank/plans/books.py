@@ -8,17 +8,17 @@ DuckDB SQL over views named like the tables; the tests compare the jobs with the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusrank.functions.text import ascii_tokens, split_lines, strip_controls
 from corpusrank.operators import language_model as lm
-from corpusrank.operators import ngrams, sketches
+from corpusrank.operators import ngrams, search, sketches
 from corpusrank.operators.common import spread
-from corpusrank.plans.tables import read
+from corpusrank.plans.tables import corpus_key, read, table_path
 from corpusrank.session import job_path, materialize
 from corpusrank.sources import formats
-from corpusrank.sources.tables import VersionedTable
+from corpusrank.sources.tables import VersionedTable, source_key
 
 # DuckDB: lower-case ASCII-letter tokens of book lines, one row per line.
 TOKENS_SQL = """
@@ -189,11 +189,27 @@ def dedup_lines(lines: DataFrame) -> DataFrame:
 def book_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Remove re-ingested copies of book lines and store the result as a table clustered by book."""
     out = dedup_lines(book_lines(spark, folder))
-    table = VersionedTable(spark, job_path(spark, "tables", "book_lines_dedup"))
+    table = VersionedTable(spark, job_path(spark, "tables", "book_lines_dedup", corpus_key(folder)))
     v = table.write(out.repartitionByRange("book_id", "line_no").sortWithinPartitions("book_id", "line_no"))
     return table.read(v)
 
 
+COMPACTION_SQL = """
+select ngram, (length(ngram) - length(replace(ngram, ' ', '')) + 1)::int as n, sum(cnt)::bigint as cnt
+from (select distinct batch_id, ngram, cnt from ngram_updates) group by ngram
+"""
+
+KEYWORDS_SQL = """
+with l as (select distinct on (book_id, line_no) * from book_lines),
+w as (select book_id, unnest(regexp_extract_all(lower(regexp_replace(line, '[^a-zA-Z]', ' ', 'g')), '[a-z]+')) as word from l),
+tf as (select book_id, word, count(*) as tf from w group by all),
+df as (select word, count(*) as df from tf group by word),
+s as (select book_id, word, tf, tf * ln((select count(distinct book_id) from book_lines) / df) as score from tf join df using (word)),
+r as (select *, (row_number() over (partition by book_id order by round(score, 6) desc, word))::int as rank from s)
+select book_id, title, rank, word, tf, score from r left join books using (book_id) where rank <= 10
+"""
+
+
 def ascii_tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """Each book line as its list of lower-case ASCII-letter words."""
     lines = book_lines(spark, folder)
@@ -220,10 +236,66 @@ def ngram_count_job(spark: SparkSession, folder: str) -> DataFrame:
     half-written one), and the stage is returned, so nothing is counted or parsed twice.
     """
     counts = materialize(corpus_counts(spark, folder), "ngram_counts")
-    formats.write_ngram_tsv(counts, job_path(spark, "tables", "ngram_counts_tsv"))
+    formats.write_ngram_tsv(counts, job_path(spark, "tables", "ngram_counts_tsv", corpus_key(folder)))
+    return counts
+
+
+def count_text_folder(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Count the n-grams of all text files in a folder and save them as ``ngram<TAB>cnt`` text under ``out``."""
+    counts = materialize(ngrams.ngram_counts_of_lines(formats.read_text_lines(spark, path)), "ngram_counts")
+    formats.write_ngram_tsv(counts, out)
     return counts
 
 
+def compact_updates(updates: DataFrame, out: str) -> DataFrame:
+    """Fold a log of per-batch n-gram counts into the newest snapshot under ``out`` and return it.
+
+    Rows of one batch and n-gram are copies and count once. Each snapshot names the stored list of batches that it
+    holds, so batches already folded are left out; without new ones the snapshot stays as it is. A reader sees the
+    old snapshot or the new one.
+    """
+    spark = updates.sparkSession
+    snapshots, lists = VersionedTable(spark, f"{out}/counts"), VersionedTable(spark, f"{out}/batches")
+    stored = snapshots.read() if snapshots.exists() else None
+    newest = stored.select("batches_version").first() if stored is not None else None
+    held = lists.read(newest[0]) if newest else spark.createDataFrame([], "batch_id long")
+    new = updates.join(held, "batch_id", "left_anti")
+    batches = new.select("batch_id").distinct()
+    if stored is not None and batches.isEmpty():
+        return stored.drop("batches_version")
+    version = lists.write(held.union(batches))
+    counts = new.dropDuplicates(["batch_id", "ngram"]).select("ngram", "cnt")
+    if stored is not None:
+        counts = counts.union(stored.select("ngram", "cnt"))
+    total = counts.groupBy("ngram").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    words = F.length("ngram") - F.length(F.replace("ngram", F.lit(" "), F.lit(""))) + 1
+    snapshot = total.select("ngram", words.cast("int").alias("n"), "cnt", F.lit(version).alias("batches_version"))
+    return snapshots.read(snapshots.write(snapshot)).drop("batches_version")
+
+
+def ngram_count_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """One snapshot of the n-gram count stream's update log."""
+    key = source_key(spark, table_path(folder, "ngram_updates"))
+    return compact_updates(read(spark, folder, "ngram_updates"), job_path(spark, "tables", "ngram_snapshots", key))
+
+
+def book_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` words most characteristic of each book, by ``tf * ln(N / df)`` with books as documents.
+
+    Re-ingested copies of a line count once; books without words count in ``N`` only.
+    """
+    lines = book_lines(spark, folder)
+    n_books = lines.select("book_id").distinct().count()
+    words = lines.dropDuplicates(["book_id", "line_no"]).select(
+        F.col("book_id").alias("doc"), F.explode(ascii_tokens("line")).alias("term"))
+    scored = search.scores(search.term_frequency(words), n_books)
+    order = Window.partitionBy("doc").orderBy(F.round("score", 6).desc(), "term")
+    top = scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    titles = read(spark, folder, "books").select(F.col("book_id").alias("doc"), "title")
+    return top.join(titles, "doc", "left").select(
+        F.col("doc").alias("book_id"), "title", "rank", F.col("term").alias("word"), "tf", "score")
+
+
 def ngram_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per n-gram order: distinct n-grams, occurrences, and survivors (count above 2) over all book lines."""
     return ngrams.order_summary(corpus_counts(spark, folder))
@@ -273,11 +345,14 @@ def book_vocabulary_stats(spark: SparkSession, folder: str) -> DataFrame:
                     "blank_lines")
 
 
-def language_model_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the next-word model from raw book lines and store it as a table clustered by prefix."""
-    model = lm.model_from_lines(book_lines(spark, folder))
+def language_model_build(spark: SparkSession, folder: str, threshold: int = 2, top_n: int = 5) -> DataFrame:
+    """Build the next-word model from raw book lines and store it as a table clustered by prefix.
+
+    N-grams count if they occur more than ``threshold`` times; each prefix keeps its ``top_n`` next words.
+    """
+    model = lm.model_from_lines(book_lines(spark, folder), threshold=threshold, top_n=top_n)
     from corpusrank.operators.model_store import write_model
-    path = job_path(spark, "tables", "language_model")
+    path = job_path(spark, "tables", "language_model", corpus_key(folder))
     v = write_model(model, path)
     return VersionedTable(spark, path).read(v)
 
@@ -315,7 +390,7 @@ def ngram_count_incremental_merge(spark: SparkSession, folder: str) -> DataFrame
     new = corpus_counts(spark, folder)
     merged = existing.select("ngram", "n", "cnt").unionByName(new.select("ngram", "n", "cnt")).groupBy("ngram", "n").agg(
         F.sum("cnt").cast("bigint").alias("cnt"))
-    table = VersionedTable(spark, job_path(spark, "tables", "ngram_counts_merged"))
+    table = VersionedTable(spark, job_path(spark, "tables", "ngram_counts_merged", corpus_key(folder)))
     v = table.write(merged.select("ngram", F.col("n").cast("int"), "cnt"))
     return table.read(v)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corpusrank.operators import autocomplete as ac
 from corpusrank.operators import language_model as lm
 from corpusrank.operators import model_store as ms
-from corpusrank.plans.tables import read
+from corpusrank.plans.tables import corpus_key, read
 from corpusrank.session import job_path
 from corpusrank.sources import formats
 from corpusrank.sources.tables import VersionedTable
@@ -188,12 +188,15 @@ def model_from_counts(spark: SparkSession, folder: str) -> DataFrame:
     return lm.build_model(summed_counts(spark, folder))
 
 
-def language_model_from_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the dump, quarantine bad records with their shard, build the model and store it."""
+def language_model_from_counts(spark: SparkSession, folder: str, threshold: int = 2, top_n: int = 5) -> DataFrame:
+    """Validate the dump, quarantine bad records with their shard, build the model and store it.
+
+    N-grams count if they occur more than ``threshold`` times; each prefix keeps its ``top_n`` next words.
+    """
     parsed = parsed_counts(spark, folder)
     _quarantine_bad_records(parsed, "ngram_counts")
-    model = lm.build_model(formats.summed_ngram_counts(parsed))
-    path = job_path(spark, "tables", "model_from_counts")
+    model = lm.build_model(formats.summed_ngram_counts(parsed), threshold, top_n)
+    path = job_path(spark, "tables", "model_from_counts", corpus_key(folder))
     v = ms.write_model(model, path)
     return VersionedTable(spark, path).read(v)
 
@@ -205,7 +208,7 @@ def language_model_heap_variant(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the served model wholesale with the model of the count dump, range-partitioned and sorted."""
-    path = job_path(spark, "tables", "served_model")
+    path = job_path(spark, "tables", "served_model", corpus_key(folder))
     v = ms.bulk_load(model_from_counts(spark, folder).select("prefix", "word", "probability"), path)
     return VersionedTable(spark, path).read(v)
 
@@ -223,7 +226,7 @@ def stored_model(spark: SparkSession, folder: str) -> DataFrame:
 def model_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the model of the count dump into the stored model, written as a new table (the old one stays)."""
     merged = ms.upsert(stored_model(spark, folder), model_from_counts(spark, folder))
-    table = VersionedTable(spark, job_path(spark, "tables", "merged_model"))
+    table = VersionedTable(spark, job_path(spark, "tables", "merged_model", corpus_key(folder)))
     v = table.write(merged)
     return table.read(v)
 
@@ -245,14 +248,14 @@ def model_rows_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_text_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the current stored model as ``prefix<TAB>word_probability`` text files and return the lines."""
-    out = job_path(spark, "tables", "model_text")
+    out = job_path(spark, "tables", "model_text", corpus_key(folder))
     v = formats.write_model_text(stored_model(spark, folder), out)
-    return spark.read.text(VersionedTable(spark, out, fmt="text").version_path(v)).select(F.col("value").alias("line"))
+    return formats.read_records(spark, VersionedTable(spark, out, fmt="text").version_path(v))
 
 
 def import_model_text(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
     """Read model text files into typed cells; malformed lines go to the quarantine table."""
-    parsed = formats.parse_model_lines(formats.read_text_lines(spark, path))
+    parsed = formats.parse_model_lines(formats.read_records(spark, path))
     if quarantine_path:
         formats.quarantine(formats.rejected(parsed, ["line"]), quarantine_path)
     return formats.accepted(parsed, ["prefix", "word", "probability"])

@@ -37,6 +37,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Text files of records as one ``line`` each. Only LF ends a record, so a field may hold a lone CR."""
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
+
+
 # ---------------------------------------------------------------- n-gram counts: phrase TAB count
 
 
@@ -218,10 +223,11 @@ def ranking_lines(ranking: DataFrame, doc: str = "doc", score: str = "score") ->
                           F.concat(F.col(doc), F.lit("\t"), F.col(score).cast("string")).alias("line"))
 
 
-def write_ranking_text(lines: DataFrame, folder: str) -> int:
-    """Write ranking lines to a single text file in rank order, as a new committed version under ``folder``.
+def write_ranking_text(ranking: DataFrame, folder: str, doc: str = "doc", score: str = "score") -> int:
+    """Write each term's ranking as ``title<TAB>score`` lines in rank order, as a new committed version.
 
-    A ranking holds at most k lines per term, so one file is small by construction.
+    Every term has a folder ``term=...`` of its own with a single file, which holds at most the top k lines.
     """
-    ordered = lines.orderBy("rank").coalesce(1).select(F.col("line").alias("value"))
-    return VersionedTable(lines.sparkSession, folder, fmt="text").write(ordered)
+    lines = ranking.select("term", "rank", F.concat(F.col(doc), F.lit("\t"), F.col(score).cast("string")).alias("value"))
+    ordered = lines.repartition("term").sortWithinPartitions("term", "rank").select("term", "value")
+    return VersionedTable(ranking.sparkSession, folder, fmt="text").write(ordered, configure=lambda w: w.partitionBy("term"))

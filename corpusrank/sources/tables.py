@@ -11,12 +11,14 @@ File-system calls go through Hadoop's FileSystem API, so the same code works on
 
 from __future__ import annotations
 
+import hashlib
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-_VERSION = re.compile(r"^v=(\d+)(?:\.a(\d+))?$")
+_VERSION = re.compile(r"^v=(\d+)(?:\.a(\w+))?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -38,6 +40,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def source_key(spark: SparkSession, path: str) -> str:
+    """Names a stored table by its path and its oldest file.
+
+    It stays the same as files are added, and changes when the table is replaced by another one.
+    """
+    fs, p = _fs(spark, path)
+    files = [(s.getModificationTime(), s.getPath().getName(), s.getLen()) for s in fs.listStatus(p)
+             if s.getPath().getName()[0] not in "._"] if fs.exists(p) else []
+    return hashlib.sha1(repr((path, min(files, default=None))).encode()).hexdigest()[:16]
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished: its ``_SUCCESS`` marker exists."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
@@ -52,7 +65,7 @@ class VersionedTable:
         self.fmt = fmt
 
     def _folders(self) -> dict[int, list[str]]:
-        """Version number to its attempt folders (a retried version gets ``.a1``, ``.a2``, ...)."""
+        """Version number to its attempt folders (each attempt has a suffix of its own)."""
         out: dict[int, list[str]] = {}
         for name in list_children(self.spark, self.path):
             m = _VERSION.match(name)
@@ -90,21 +103,29 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.path}")
         return self.spark.read.format(self.fmt).load(self.version_path(v))
 
+    def _claim(self) -> int:
+        """The next free version number, taken by creating its marker file."""
+        claims = f"{self.path}/_claims"
+        version = max([0, *self._folders(), *map(int, list_children(self.spark, claims))]) + 1
+        while True:
+            fs, marker = _fs(self.spark, f"{claims}/{version}")
+            if fs.createNewFile(marker):
+                return version
+            version += 1
+
     def write(self, df: DataFrame, version: int | None = None,
               configure: Callable[[DataFrameWriter], DataFrameWriter] | None = None) -> int:
         """Write ``df`` as a new version and return its number.
 
-        Without ``version`` the number is one past every existing version, committed or not. With
-        ``version`` (for example a streaming batch id) the write is idempotent: an already committed version
-        is left as it is, and a version whose earlier attempt died is written to a fresh attempt folder.
+        Without ``version`` the number is one past every existing version, committed or not, and is claimed
+        first, so that two jobs never share it. With ``version`` (for example a streaming batch id) the write is
+        idempotent: an already committed version is left as it is. Every attempt writes to a folder of its own.
         """
-        folders = self._folders()
         if version is None:
-            version = (max(folders) + 1) if folders else 1
-        names = folders.get(version, [])
-        if self._committed_folder(names):
+            version = self._claim()
+        elif self._committed_folder(self._folders().get(version, [])):
             return version
-        name = f"v={version:08d}" + (f".a{len(names)}" if names else "")
+        name = f"v={version:08d}.a{uuid.uuid4().hex}"
         writer = df.write.format(self.fmt)
         if configure is not None:
             writer = configure(writer)

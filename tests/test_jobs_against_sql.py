@@ -20,6 +20,14 @@ CASES = [
     (books.language_model_build, books.LANGUAGE_MODEL_SQL),
     (books.language_model_by_language, books.LANGUAGE_MODEL_BY_LANGUAGE_SQL),
     (books.document_lines, books.DOCUMENT_LINES_SQL),
+    (books.ngram_count_compaction, books.COMPACTION_SQL),
+    (books.book_keywords, books.KEYWORDS_SQL),
+    (books.ngram_count_incremental_merge, books.INCREMENTAL_MERGE_SQL),
+    (books.language_model_documents, books.LANGUAGE_MODEL_DOCUMENTS_SQL),
+    (models.ngram_prune, models.NGRAM_PRUNE_SQL),
+    (articles.ranking_export, articles.RANKING_EXPORT_SQL),
+    (articles.search_with_pagerank, articles.SEARCH_WITH_PAGERANK_SQL),
+    (articles.pagerank_top_by_language, articles.TOP_BY_LANGUAGE_SQL),
     (models.ngram_tsv_parse, models.NGRAM_PARSE_SQL),
     (models.prefix_split, models.PREFIX_SPLIT_SQL),
     (models.next_word_probability, models.NEXT_WORD_PROBABILITY_SQL),
@@ -139,12 +147,13 @@ def test_back_off_against_brute_force(spark, data_dir):
 
 
 def test_count_job_text_files_hold_the_counts(spark, data_dir):
+    from corpusrank.plans.tables import corpus_key
     from corpusrank.session import job_path
     from corpusrank.sources import formats
     from corpusrank.sources.tables import VersionedTable
     folder = os.path.join(data_dir, "sf0.001")
     counts = books.ngram_count_job(spark, folder)
-    table = VersionedTable(spark, job_path(spark, "tables", "ngram_counts_tsv"), fmt="text")
+    table = VersionedTable(spark, job_path(spark, "tables", "ngram_counts_tsv", corpus_key(folder)), fmt="text")
     back = formats.accepted(formats.read_ngram_tsv(spark, table.version_path(table.latest_version())), ["ngram", "n", "cnt"])
     assert sorted(back.collect()) == sorted(counts.collect())
 
