@@ -39,9 +39,15 @@ def text_words(text: Column) -> Column:
 
 
 def class_counts(text: Column) -> Column:
-    """Characters of each class, as an array."""
-    runs = [F.length(text) - F.length(F.regexp_replace(text, c, "")) for c in CHARACTER_CLASSES]
-    return _let(F.array(*runs), lambda r: F.concat(r, F.array(F.length(text) - _total(r))))
+    """Characters of each class, as an array. Each class is taken out before the next one is looked for."""
+    def lengths(rest: Column, classes: tuple[str, ...]) -> Column:
+        own = F.array(F.length(rest))
+        if not classes:
+            return own
+        return F.concat(own, _let(F.regexp_replace(rest, classes[0], ""), lambda left: lengths(left, classes[1:])))
+
+    return _let(lengths(text, CHARACTER_CLASSES), lambda n: F.zip_with(
+        n, F.slice(n, 2, len(CHARACTER_CLASSES)), lambda before, after: before - F.coalesce(after, F.lit(0))))
 
 
 def _total(counts: Column) -> Column:
