@@ -157,3 +157,51 @@ def session_summary(requests: DataFrame) -> DataFrame:
         F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at"),
         F.count(F.lit(1)).alias("requests"), last.alias("_last"))
     return agg.select("session_id", "first_at", "last_at", "requests", F.col("_last.q").alias("final_query"))
+
+
+def final_queries(requests: DataFrame) -> DataFrame:
+    """The full query each session ended on: ``session_id, query``, its latest term that is not null, normalized.
+
+    Ties go to the larger request id. Sessions without any term give no row.
+    """
+    last = F.max(F.struct("requested_at", "request_id", normalize_query("term").alias("query")))
+    return requests.where(F.col("term").isNotNull()).groupBy("session_id").agg(last.alias("_last")).select(
+        "session_id", F.col("_last.query").alias("query"))
+
+
+def completions(requests: DataFrame, top_n: int = 5, min_length: int = MIN_LENGTH) -> DataFrame:
+    """Full queries that users went on to type after each partly typed one: ``query, completion, sessions, rank``.
+
+    A session counts once for each query it typed on the way to its final one. Each query keeps the ``top_n``
+    completions of most sessions (ties in byte order).
+    """
+    typed = normalize_requests(requests, min_length=min_length, keep=["session_id"]).where(F.col("query") != "")
+    final = final_queries(requests).withColumnRenamed("query", "completion")
+    pairs = typed.select("session_id", "query").distinct().join(final, "session_id").where(
+        F.startswith("completion", "query") & (F.col("completion") != F.col("query")))
+    counted = pairs.groupBy("query", "completion").agg(F.count(F.lit(1)).alias("sessions"))
+    order = Window.partitionBy("query").orderBy(F.col("sessions").desc(), "completion")
+    return counted.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= top_n)
+
+
+def replay_accuracy(requests: DataFrame, model: DataFrame, max_context: int = 4, min_length: int = MIN_LENGTH) -> DataFrame:
+    """How often the model suggests the next word of the queries that sessions ended on.
+
+    Every word after the first is a position, and all words before it are its context, looked up as it stands.
+    One row per context length: ``context_words, positions, covered`` (with any suggestion), ``listed`` (the word
+    is among them) and ``top1`` (it is the first).
+    """
+    words = final_queries(requests).select(F.split("query", " +").alias("words"))
+    sizes = F.filter(F.sequence(F.lit(1), F.lit(max_context)), lambda n: n < F.size("words"))
+    positions = words.select("words", F.explode(sizes).alias("context_words")).select(
+        "context_words", F.array_join(F.slice("words", F.lit(1), F.col("context_words")), " ").alias("context"),
+        F.get("words", F.col("context_words")).alias("word"))
+    # Many sessions type the same phrase: only distinct positions, with their counts, meet the model.
+    asked = positions.where(F.char_length("context") >= min_length).groupBy("context_words", "context", "word").agg(
+        F.count(F.lit(1)).alias("n"))
+    known = model.groupBy(F.col("prefix").alias("context")).agg(
+        _suggestion_list(F.col("word"), F.col("probability"))["label"].alias("labels"))
+    total = lambda rows: F.sum(F.when(rows, F.col("n")).otherwise(0)).cast("bigint")
+    return asked.join(known, "context", "left").groupBy("context_words").agg(
+        total(F.lit(True)).alias("positions"), total(F.col("labels").isNotNull()).alias("covered"),
+        total(F.array_contains("labels", F.col("word"))).alias("listed"), total(F.get("labels", F.lit(0)) == F.col("word")).alias("top1"))

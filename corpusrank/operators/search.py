@@ -117,3 +117,26 @@ def upsert_revisions(stored: DataFrame | None, incoming: DataFrame) -> DataFrame
     new = incoming.select("article_id", "title", "revised_at", "body", F.lit(1).cast("bigint").alias("revisions"))
     both = new if stored is None else stored.select(*new.columns).unionByName(new)
     return latest_revisions(both, revisions="revisions")
+
+
+def search_all_words(articles: DataFrame, queries: DataFrame, k: int, n_docs: int) -> DataFrame:
+    """Best documents for queries of several words: ``query, rank, article_id, score``.
+
+    A document must hold every word of the query; its score is the sum of the words' TF-IDF scores, compared at 6
+    decimals (ties by article id). Queries are cleaned like bodies; repeated words count once. Each query fetches
+    only the documents of its rarest word and looks its other words up in those, so a common word such as an
+    article never brings in all of its documents.
+    """
+    words = F.array_distinct(search_terms(markup_clean("query")))
+    asked = queries.select("query").distinct().select("query", F.size(words).alias("n_words"), F.explode(words).alias("term"))
+    index = materialize(term_frequency(restrict_terms(postings(articles, doc="article_id"), asked)), "query_terms")
+    word = F.struct("df", "term")
+    known = asked.join(document_frequency(index), "term").groupBy("query", "n_words").agg(
+        F.min(word).alias("rarest"), F.collect_list(word).alias("words")).where(F.size("words") == F.col("n_words"))
+    found = known.withColumn("term", F.col("rarest.term")).join(index, "term").select(
+        "query", "n_words", "doc", F.inline("words"))
+    scored = found.join(index, ["term", "doc"]).groupBy("query", "n_words", "doc").agg(
+        F.count(F.lit(1)).alias("n_found"), F.sum(F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("score"))
+    order = Window.partitionBy("query").orderBy(F.round("score", 6).desc(), "doc")
+    ranked = scored.where(F.col("n_found") == F.col("n_words")).withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("query", "rank", F.col("doc").alias("article_id"), "score")

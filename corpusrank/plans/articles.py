@@ -90,6 +90,32 @@ select term, rank, doc, tf, score from (
   from sc where sc.term in (select w from q where w <> '')) where rank <= 10
 """
 
+SEARCH_SESSION_QUERIES_SQL = f"""
+with l as ({LATEST_REVISION_SQL}),
+tf as (select term, article_id, count(*) as tf from (
+        select article_id, unnest(regexp_split_to_array({_CLEAN}, '[\\s\\x0B]+')) as term from l) where term <> ''
+       group by term, article_id),
+df as (select term, count(*) as df from tf group by term),
+f as (select distinct lower(regexp_replace(arg_max(term, (requested_at, request_id)), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) as body
+      from suggest_requests where term is not null group by session_id),
+w as (select distinct query, term from (
+        select body as query, unnest(regexp_split_to_array({_CLEAN}, '[\\s\\x0B]+')) as term from f) where term <> ''),
+n as (select query, count(*) as n from w group by query),
+sc as (select query, article_id, count(*) as found, sum(tf * ln((select count(*) from l) / df)) as score
+       from w join tf using (term) join df using (term) group by query, article_id)
+select query, rank, article_id, score from (
+  select query, article_id, score, (row_number() over (partition by query order by round(score, 6) desc, article_id))::int as rank
+  from sc join n using (query) where found = n) where rank <= 10
+"""
+
+ARTICLE_LINKS_SQL = """
+with l as (select article_id, arg_max({'title': title, 'body': body}, (revised_at, body is not null, body, title)) as w
+           from articles group by article_id),
+t as (select w.title as target, min(article_id) as dst_id from l group by w.title),
+k as (select article_id as src_id, replace(unnest(regexp_extract_all(w.body, 'href="/wiki/([^"]+)"', 1)), '_', ' ') as target from l)
+select src_id, target, dst_id, count(*) as n_links from k left join t using (target) group by src_id, target, dst_id
+"""
+
 RANKING_EXPORT_SQL = f"select rank, doc || chr(9) || cast(score as varchar) as line from ({TFIDF_SEARCH_SQL})"
 
 DISTINCT_EDGES_SQL = "select distinct src_id, dst_id from arcs"
@@ -306,6 +332,21 @@ def search_logged_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     return result.select("term", "rank", "doc", "tf", "score")
 
 
+def search_session_queries(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Search every full query that a session ended on; the ``k`` best articles that hold all of its words."""
+    dump = articles(spark, folder)
+    queries = ac.final_queries(read(spark, folder, "suggest_requests"))
+    return s.search_all_words(s.latest_revisions(dump), queries, k, distinct_articles(dump))
+
+
+def article_link_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between articles, read from their newest markup; those that lead to an article are saved as an edge table."""
+    links = materialize(g.markup_links(s.latest_revisions(articles(spark, folder))), "article_links")
+    table = VersionedTable(spark, job_path(spark, "tables", "article_links", corpus_key(folder)))
+    table.write(g.distinct_edges(links.where(F.col("dst_id").isNotNull())))
+    return links
+
+
 def import_articles(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
     """Read article dump text files into ``doc, text``; lines with fewer than four fields are quarantined."""
     parsed = formats.parse_article_lines(formats.read_records(spark, path))

@@ -143,6 +143,28 @@ select day, count(distinct request_id) as requests, count(distinct request_id) f
 from h group by day
 """
 
+FINAL_QUERIES_SQL = f"""
+select session_id, lower({_STRIP.replace('term', 'last', 1)}) as query from (
+  select session_id, arg_max(term, (requested_at, request_id)) as last from suggest_requests where term is not null group by session_id)
+"""
+
+COMPLETIONS_SQL = f"""
+with t as (select distinct session_id, lower({_STRIP}) as query from suggest_requests where length(term) >= 4),
+p as (select t.query, f.query as completion, count(*) as sessions from t join ({FINAL_QUERIES_SQL}) f using (session_id)
+      where t.query <> '' and starts_with(f.query, t.query) and f.query <> t.query group by all)
+select * from (select *, (row_number() over (partition by query order by sessions desc, completion))::int as rank from p) where rank <= 5
+"""
+
+REPLAY_ACCURACY_SQL = f"""
+with w as (select regexp_split_to_array(query, ' +') as words from ({FINAL_QUERIES_SQL})),
+p as (select n as context_words, array_to_string(words[:n], ' ') as context, words[n + 1] as word
+      from w, (select unnest([1, 2, 3, 4]) as n) where n < len(words)),
+m as (select prefix, list(word order by probability desc, word) as found from ({CURRENT_MODEL_SQL}) group by prefix)
+select context_words, count(*) as positions, count(found) as covered,
+       count(*) filter (where list_contains(found, word)) as listed, count(*) filter (where found[1] = word) as top1
+from p left join m on prefix = context where length(context) >= 4 group by context_words
+"""
+
 # ---------------------------------------------------------------- jobs over the count dump
 
 
@@ -312,3 +334,15 @@ def request_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per typing session: span, requests and the final normalized query."""
     return ac.session_summary(requests_log(spark, folder))
+
+
+def query_completions(spark: SparkSession, folder: str) -> DataFrame:
+    """Full queries that users go on to type, per partly typed query; stored sorted by query for lookups."""
+    table = VersionedTable(spark, job_path(spark, "tables", "query_completions", corpus_key(folder)))
+    learned = ac.completions(requests_log(spark, folder))
+    return table.read(table.write(learned.repartitionByRange("query").sortWithinPartitions("query", "rank")))
+
+
+def suggestion_replay_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the stored model would have suggested the word that users typed next."""
+    return ac.replay_accuracy(requests_log(spark, folder), stored_model(spark, folder))

@@ -42,6 +42,10 @@ CASES = [
     (models.autocomplete_batch, models.AUTOCOMPLETE_SQL),
     (models.autocomplete_miss_report, models.MISS_REPORT_SQL),
     (models.autocomplete_daily_hit_rate, models.DAILY_HIT_RATE_SQL),
+    (models.query_completions, models.COMPLETIONS_SQL),
+    (models.suggestion_replay_accuracy, models.REPLAY_ACCURACY_SQL),
+    (articles.search_session_queries, articles.SEARCH_SESSION_QUERIES_SQL),
+    (articles.article_link_graph, articles.ARTICLE_LINKS_SQL),
     (articles.markup_clean, articles.MARKUP_CLEAN_SQL),
     (articles.term_frequency, articles.TERM_FREQUENCY_SQL),
     (articles.inverse_document_frequency, articles.IDF_SQL),
