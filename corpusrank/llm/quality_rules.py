@@ -56,18 +56,23 @@ def _total(counts: Column) -> Column:
 
 def repeated_words(words: Column) -> Column:
     """Number of words in windows of ``REPEAT_WINDOW`` words that occur more than once in the text."""
-    shifted = lambda a, k: F.slice(a, k + 1, F.greatest(F.size(a) - k, F.lit(0)))
-    pair = lambda a, b, k: F.zip_with(a, shifted(b, k), lambda x, y: F.xxhash64(x, y))
     count = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
-    single = F.transform(words, lambda w: F.xxhash64(w))
-    grams = _let(single, lambda h: _let(pair(h, h, 1), lambda two: F.slice(pair(pair(two, two, 2), h, 4), 1, count)))
+    window = lambda hashes: F.transform(hashes, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, REPEAT_WINDOW)]))
+    grams = F.slice(_let(F.transform(words, lambda w: F.xxhash64(w)), window), 1, count)
+
+    def beside(ordered: Column, same: Callable[[Column, Column], Column]) -> Column:
+        return _let(ordered, lambda s: F.filter(s, lambda x, i: F.coalesce(same(F.get(s, i - 1), x), F.lit(False))
+                                                | F.coalesce(same(F.get(s, i + 1), x), F.lit(False))))
 
     def covered(g: Column) -> Column:
-        placed = F.sort_array(F.transform(g, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        twice = _let(placed, lambda s: F.filter(s, lambda x, i: (
-            F.coalesce(F.get(s, i - 1)["h"] == x["h"], F.lit(False)) | F.coalesce(F.get(s, i + 1)["h"] == x["h"], F.lit(False)))))
+        # Half of each hash and its place fit in one number, which sorts fast; whole hashes then settle the few matches.
+        low = (1 << 31) - 1
+        halves = F.sort_array(F.transform(g, lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long"))))
+        places = F.transform(beside(halves, lambda a, b: a.bitwiseXOR(b) <= low), lambda x: x.bitwiseAND(F.lit(low)).cast("int"))
+        likely = F.sort_array(F.transform(places, lambda i: F.struct(F.get(g, i).alias("h"), i.alias("i"))))
+        twice = F.transform(beside(likely, lambda a, b: a["h"] == b["h"]), lambda x: x["i"])
         state = F.struct(F.lit(0).alias("n"), F.lit(0).alias("until"))
-        return F.aggregate(F.sort_array(F.transform(twice, lambda x: x["i"])), state, lambda s, i: F.struct(
+        return F.aggregate(F.sort_array(twice), state, lambda s, i: F.struct(
             (s["n"] + i + REPEAT_WINDOW - F.greatest(i, s["until"])).alias("n"), (i + REPEAT_WINDOW).alias("until")), lambda s: s["n"])
 
     return _let(grams, lambda g: F.when(F.size(F.array_distinct(g)) == F.size(g), 0).otherwise(covered(g)))
