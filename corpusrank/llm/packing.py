@@ -7,7 +7,9 @@ does not fit is cut, and its rest is the next seed, so only the last sequence of
 
 from __future__ import annotations
 
+import struct
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ SEQUENCE_TOKENS = 2048
 SHARD_DOCUMENTS = 1024
 END_OF_DOCUMENT = 1
 K1, B = 1.2, 0.75
+COMMON_TOKENS = 1024
 CACHED_WORDS = 400_000
 SEQUENCES_PER_SHARD = 1 << 32
 
@@ -30,43 +33,48 @@ _BYTE_NAMES = {b: chr(b) for b in _SHOWN} | {b: chr(256 + i) for i, b in enumera
 _NAMES = {c: "".join(_BYTE_NAMES[b] for b in chr(c).encode()) for c in range(256)}
 
 
-class WordEncoder:
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class WordEncoder(dict):
     """Token ids of whole texts, for tokenizers whose words end in ``</w>`` and never reach across white space.
 
-    Words of Latin-1 characters are split here and each part is encoded once, which takes half the time; the
-    tokenizer itself encodes all others. What is remembered is bounded and starts afresh when full.
+    Maps each word to its ids and encodes a word when it is first asked for. Words of Latin-1 characters are split
+    here and each part is encoded once, which takes far less time; the tokenizer itself encodes all others. What is
+    remembered is bounded and starts afresh when full.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.model, self.words, self.parts = self.tokenizer.model, {}, {}
+        self.merge, self.parts = self.tokenizer.model.tokenize, {}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def word(self, word: str) -> bytes:
-        if max(word) > "ÿ" or "<|" in word:
-            return self.whole(word)
-        ids = b""
-        for part in PARTS.findall(word.lower()):
-            if part not in self.parts:
-                self.parts[part] = np.array([t.id for t in self.model.tokenize(part.translate(_NAMES))], "<u4").tobytes()
-            ids += self.parts[part]
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def part(self, part: str) -> bytes:
+        ids = self.parts[part] = _packed([t.id for t in self.merge(part if part.isalnum() and part.isascii() else part.translate(_NAMES))])
+        return ids
+
+    def __missing__(self, word: str) -> bytes:
+        if "<|" in word or not word.isascii() and max(word) > "ÿ":
+            ids = self.whole(word)
+        else:
+            ids = b"".join([self.parts.get(part) or self.part(part) for part in PARTS.findall(word.lower())])
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids; texts with control characters that only Python counts as space go whole."""
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):
             return self.whole(text)
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+        if len(self) > CACHED_WORDS:
+            self.clear()
             self.parts.clear()
-        words = text.split()
-        for word in set(words).difference(self.words):
-            self.words[word] = self.word(word)
-        return b"".join(map(self.words.__getitem__, words))
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @cache
@@ -88,27 +96,41 @@ def token_ids(text: Column, tokenizer_path: str) -> Column:
 
 
 class Index:
-    """BM25 scores between the documents of one shard, from postings sorted by token."""
+    """BM25 scores between the documents of one shard, from postings sorted by token.
+
+    Tokens that an eighth of the documents or more have are scored for all pairs at once, as matrix products over
+    ``COMMON_TOKENS`` tokens at a time; the postings of the others are looked up for each seed.
+    """
 
     def __init__(self, docs: list[np.ndarray]) -> None:
-        lengths = np.array([len(d) for d in docs])
-        tokens = np.concatenate(docs).astype(np.int64)
-        pairs, counts = np.unique(tokens * len(docs) + np.repeat(np.arange(len(docs)), lengths), return_counts=True)
-        token, self.doc = np.divmod(pairs, len(docs))
-        self.tokens, self.start, found = np.unique(token, return_index=True, return_counts=True)
-        self.size = found
-        idf = np.log1p((len(docs) - found + 0.5) / (found + 0.5))
-        weight = counts * (K1 + 1) / (counts + K1 * (1 - B + B * (lengths / lengths.mean())[self.doc]))
-        self.weight = weight * np.repeat(idf, found)
+        n, lengths = len(docs), np.array([len(d) for d in docs])
+        pairs, counts = np.unique(np.concatenate(docs).astype(np.int64) * n + np.repeat(np.arange(n), lengths), return_counts=True)
+        token, doc = np.divmod(pairs, n)
+        found = np.unique(token, return_counts=True)[1]
+        idf = np.log1p((n - found + 0.5) / (found + 0.5))
+        weight = counts * (K1 + 1) / (counts + K1 * (1 - B + B * (lengths / lengths.mean())[doc])) * np.repeat(idf, found)
+
+        common = found >= n / 8
+        place, often = np.repeat(np.cumsum(common) - 1, found), np.repeat(common, found)
+        self.common = np.zeros((n, n), np.float32)
+        for first in range(0, int(common.sum()), COMMON_TOKENS):
+            here = often & (place >= first) & (place < first + COMMON_TOKENS)
+            block = np.zeros((COMMON_TOKENS, n), np.float32)
+            block[place[here] - first, doc[here]] = weight[here]
+            self.common += (block > 0).astype(np.float32).T @ block
+
+        self.size = found[~common]
+        self.start = np.cumsum(self.size) - self.size
+        self.doc, self.weight = doc[~often], weight[~often]
         order = np.argsort(self.doc, kind="stable")
-        self.own = np.split(np.repeat(np.arange(len(found)), found)[order], np.cumsum(np.bincount(self.doc, minlength=len(docs)))[:-1])
+        self.own = np.split(np.repeat(np.arange(len(self.size)), self.size)[order], np.cumsum(np.bincount(self.doc, minlength=n))[:-1])
 
     def scores(self, seed: int) -> np.ndarray:
         """Score of every document for the tokens of ``seed``."""
         terms = self.own[seed]
         size = self.size[terms]
         at = np.repeat(self.start[terms] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        return np.bincount(self.doc[at], self.weight[at], len(self.own))
+        return self.common[seed] + np.bincount(self.doc[at], self.weight[at], len(self.own))
 
 
 def fill_sequences(docs: list[np.ndarray], sequence_tokens: int) -> list[tuple[int, int, int, int, int]]:
@@ -120,8 +142,9 @@ def fill_sequences(docs: list[np.ndarray], sequence_tokens: int) -> list[tuple[i
     while True:
         queue, filled = [(doc, start)], 0
         if len(docs[doc]) - start < sequence_tokens:
-            scores = np.where(unused, index.scores(doc), -1)
-            queue += [(int(d), 0) for d in np.argsort(-scores, kind="stable")[:int(unused.sum())]]
+            left = np.flatnonzero(unused)
+            best = left[np.argsort(-index.scores(doc)[left], kind="stable")]
+            queue = chain(queue, ((int(d), 0) for d in best))
         for doc, start in queue:
             unused[doc] = False
             length = min(len(docs[doc]) - start, sequence_tokens - filled)
