@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 #: Runs of lower-case letters, capitals, digits, white space and characters beyond ASCII; the rest is one more class.
 CHARACTER_CLASSES = ("[a-z]+", "[A-Z]+", "[0-9]+", r"[\x20\x09-\x0D]+", r"[^\x00-\x7F]+")
+WHITE_SPACE = 3
 REPEAT_WINDOW = 5
 
 
@@ -137,7 +138,7 @@ def judge_quality(docs: DataFrame, references: list[LanguageReference], doc_id:
                        F.filter(F.split(t, "\n"), lambda x: x.rlike(WORD)).alias("lines"))
     rows = rows.select(
         F.col("id"), F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        (_total(F.col("classes")) - F.col("classes")[WHITE_SPACE]).cast("long").alias("word_chars"),
         F.regexp_count(t, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
