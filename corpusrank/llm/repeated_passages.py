@@ -12,7 +12,9 @@ takes four steps, each a Spark job over blocks of documents or buckets of passag
    windows, and its smallest document id goes back to the blocks.
 4. Blocks cut the windows that started earlier elsewhere.
 
-A passage that very many documents share is sent once by each block, so no task depends on its number of copies.
+A passage that very many documents share is sent once by each block, so no task depends on its number of copies. A
+phrase that stands in very many different passages would gather them all under one key: its windows are keyed one by
+one instead, by all their bytes, and so spread over all buckets.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ ANCHOR = 16
 BLOCK_BYTES = 4 << 20
 CHUNK = 1 << 15
 TRANSFORM_BYTES = 1 << 18
+#: Different runs that one key may gather, at most.
+CROWDED_RUNS = 1 << 13
 
 
 @dataclass
@@ -65,6 +69,20 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def _words(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on, as one number."""
+    return np.ndarray((max(len(data) - 7, 0),), np.uint64, data.tobytes(), strides=(1,))
+
+
+def _window_hashes(words: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of all bytes of the windows that begin at ``start``."""
+    found = np.zeros(len(start), np.uint64)
+    for i in (*range(0, length - 8, 8), length - 8):
+        found = (found ^ words[start + i]) * np.uint64(0x9E3779B97F4A7C15)
+        found ^= found >> np.uint64(32)
+    return found * np.uint64(0xD6E8FEB86659FD93)
+
+
 def find_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
     """The runs of all windows of ``length`` bytes that lie within one text."""
     texts = np.flatnonzero(np.diff(offsets) >= length)
@@ -91,7 +109,7 @@ def find_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
     alone = np.repeat(tied, singles)
     found, windows = np.repeat(found, singles), np.where(alone, 1, np.repeat(windows, singles))
     found[alone] = anchor(start[alone])
-    words = np.ndarray((len(data) - 7,), np.uint64, data.tobytes(), strides=(1,))
+    words = _words(data)
     key = words[found] * np.uint64(0x9E3779B97F4A7C15) ^ (words[found + 8] * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(7))
     key = (key ^ key >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return Runs(start, windows, row, key ^ key >> np.uint64(29))
@@ -128,8 +146,15 @@ def equal_windows(runs: list[bytes], length: int) -> tuple[np.ndarray, np.ndarra
         rank[suffixes] = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         shifted = np.zeros_like(rank)
         shifted[:-depth] = rank[depth:]
-        rank = (rank << place) | np.where(left > depth, shifted, 0)
+        shifted = np.where(left > depth, shifted, 0)
         depth *= 2
+        if 3 * place > 63:
+            # Two ranks and a position do not fit one number: the ranks are joined into a single one first.
+            order = np.lexsort((shifted, rank))
+            new = (np.diff(rank[order], prepend=-1) != 0) | (np.diff(shifted[order], prepend=-1) != 0)
+            rank[order] = np.cumsum(new)
+        else:
+            rank = (rank << place) | shifted
     before = np.concatenate([[0], code[:-1]])[suffixes].astype(np.int16)
     extended = np.argsort(before, kind="stable")[len(runs):]
     head = code[suffixes]
@@ -188,10 +213,39 @@ class _Block:
         self.table = table.sort_by([("id", "ascending"), ("text", "ascending")])
         self.ids = self.table["id"].to_numpy()
         self.data, self.offsets = utf8_bytes(self.table["text"])
-        self.runs = find_runs(self.data, self.offsets, length)
-        self.bucket = (self.runs.key >> np.uint64(32)) % np.uint64(buckets)
-        self.short = self.runs.key.astype(np.uint32)
-        self.length = length
+        self.length, self.buckets = length, buckets
+        self._deal(find_runs(self.data, self.offsets, length))
+
+    def _deal(self, runs: Runs) -> None:
+        self.runs = runs
+        self.bucket = (runs.key >> np.uint64(32)) % np.uint64(self.buckets)
+        self.short = runs.key.astype(np.uint32)
+
+    def split(self, crowded: np.ndarray) -> np.ndarray:
+        """Key the windows of all runs with a ``crowded`` key (bucket and short key in one number) one by one.
+
+        Returns which runs are such windows now.
+        """
+        alone, runs = np.isin(self.bucket << np.uint64(32) | self.short, crowded), self.runs
+        if alone.any():
+            count = np.where(alone, runs.windows, 1)
+            step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            alone, start, key = np.repeat(alone, count), np.repeat(runs.start, count) + step, np.repeat(runs.key, count)
+            key[alone] = _window_hashes(_words(self.data), start[alone], self.length)
+            self._deal(Runs(start, np.where(alone, 1, np.repeat(runs.windows, count)), np.repeat(runs.row, count), key))
+        return alone
+
+    def different_runs(self, order: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """How many different passages the runs ``order`` have in each group; groups begin ``at``."""
+        size = np.diff(np.append(at, len(order)))
+        group = np.repeat(np.arange(len(at)), size)
+        several = size[group] > 1
+        group, run = group[several], order[several]
+        # The first and the last window of a run cover all of it.
+        words, start = _words(self.data), self.runs.start[run]
+        first, last = (_window_hashes(words, s, self.length) for s in (start, start + self.runs.windows[run] - 1))
+        mixed = (first * np.uint64(3) + last) ^ (group.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+        return np.maximum(np.bincount(group[np.unique(mixed, return_index=True)[1]], minlength=len(at)), 1)
 
     def order(self) -> np.ndarray:
         """Runs by bucket and key, then by document."""
@@ -226,6 +280,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
     blocks = buckets = max(1, round(size / BLOCK_BYTES))
     dealt = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                         F.pmod(F.xxhash64(doc_id), F.lit(blocks)).alias("block"))
+    most_runs = CROWDED_RUNS
 
     def send_keys(table: pa.Table) -> pa.Table:
         b = _Block(table, length, buckets)
@@ -233,18 +288,22 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
         bucket, key, row = b.bucket[order], b.short[order], b.ids[b.runs.row[order]]
         at = _starts(bucket, key) if len(order) else order
         several = np.minimum.reduceat(row, at) < np.maximum.reduceat(row, at) if len(order) else at
+        # One byte a key: whether several documents have it, and the number of different runs as a power of two.
+        spread = (several * 128 + np.ceil(np.log2(b.different_runs(order, at)))).astype(np.uint8) if len(order) else at
         cut = _starts(bucket[at])[1:] if len(at) else at
         return pa.table({"bucket": bucket[at][np.concatenate([[0], cut]).astype(int)].astype(np.int64) if len(at) else pa.array([], pa.int64()),
                          "block": pa.array([table["block"][0].as_py()] * (len(cut) + 1 if len(at) else 0), pa.int64()),
-                         **_pack(keys=np.split(key[at], cut) if len(at) else [], several=np.split(several, cut) if len(at) else [])})
+                         **_pack(keys=np.split(key[at], cut) if len(at) else [], spread=np.split(spread, cut) if len(at) else [])})
 
     def answer_keys(table: pa.Table) -> pa.Table:
         keys = [_numbers(x, "u4") for x in table["keys"]]
-        joined, several = np.concatenate(keys), np.concatenate([_numbers(x, "?") for x in table["several"]])
+        joined, spread = np.concatenate(keys), np.concatenate([_numbers(x, "u1") for x in table["spread"]])
         _, at, count = np.unique(joined, return_inverse=True, return_counts=True)
-        shared = (count > 1) | (np.bincount(at, several, len(count)) > 0)
-        parts = np.split(shared[at], np.cumsum([len(k) for k in keys])[:-1])
-        return pa.table({"block": table["block"], "bucket": table["bucket"], **_pack(keys=[k[s] for k, s in zip(keys, parts)])})
+        shared = (count > 1) | (np.bincount(at, spread >> 7, len(count)) > 0)
+        crowded = shared & (np.bincount(at, np.exp2(spread & 127), len(count)) > most_runs)
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        pick = lambda which: [k[s] for k, s in zip(keys, np.split(which[at], cuts))]
+        return pa.table({"block": table["block"], "bucket": table["bucket"], **_pack(keys=pick(shared & ~crowded), crowded=pick(crowded))})
 
     def shared_order(b: _Block, bucket: int, keys: np.ndarray, order: np.ndarray, edges: np.ndarray) -> np.ndarray:
         own = order[edges[bucket]:edges[bucket + 1]]
@@ -254,18 +313,23 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
         return np.searchsorted(b.bucket[order], np.arange(buckets + 1, dtype=np.uint64))
 
     def send_runs(table: pa.Table, shared: pa.Table) -> pa.Table:
-        out = {"bucket": [], "runs": [], "sizes": [], "keys": [], "docs": []}
+        out = {"bucket": [], "runs": [], "sizes": [], "keys": [], "docs": [], "crowded": []}
         b = _Block(table, length, buckets)
+        keys_of = {a["bucket"]: np.frombuffer(a["keys"], "u4") for a in shared.to_pylist()}
+        crowded = np.concatenate([np.empty(0, np.uint64), *(_numbers(k, "u4") | np.uint64(g << 32) for g, k in zip(keys_of, shared["crowded"]))])
+        alone = b.split(crowded)
         order = b.order()
         edges = edges_of(b, order)
-        for answer in shared.to_pylist():
-            own = shared_order(b, answer["bucket"], np.frombuffer(answer["keys"], "u4"), order, edges)
+        for bucket in sorted({*keys_of, *np.unique(b.bucket[alone]).tolist()}):
+            here = order[edges[bucket]:edges[bucket + 1]]
+            keys = np.concatenate([keys_of.get(bucket, np.empty(0, "u4")), b.short[here[alone[here]]]])
+            own = shared_order(b, bucket, keys, order, edges)
             if len(own):
                 passages, place, first = b.shared_runs(own)
                 least = np.full(len(passages), np.iinfo(np.int64).max)
                 np.minimum.at(least, place, b.ids[b.runs.row[own]])
-                for name, value in zip(out, (answer["bucket"], b"".join(passages), np.array([len(p) for p in passages], "u4").tobytes(),
-                                             b.short[first].tobytes(), least.tobytes())):
+                for name, value in zip(out, (bucket, b"".join(passages), np.array([len(p) for p in passages], "u4").tobytes(),
+                                             b.short[first].tobytes(), least.tobytes(), b"" if out["bucket"] else crowded.tobytes())):
                     out[name].append(value)
         kinds = {"bucket": pa.int64()}
         return pa.table({"block": pa.array([table["block"][0].as_py()] * len(out["bucket"]) if len(table) else [], pa.int64()),
@@ -295,10 +359,11 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
             answers["parts"].append(count.astype("u4"))
             answers["windows"].append(part_windows[of].astype("u4"))
             answers["first"].append(part_doc[of].astype("i8"))
-        return pa.table({"block": table["block"], "bucket": table["bucket"], **_pack(**answers)})
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "crowded": table["crowded"], **_pack(**answers)})
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         b = _Block(table, length, buckets)
+        b.split(np.concatenate([np.empty(0, np.uint64), *(_numbers(x, "u8") for x in answers["crowded"])]))
         order = b.order()
         edges = edges_of(b, order)
         change = np.zeros(len(b.data) + 1, np.int32)
@@ -327,12 +392,12 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
                          "removed": pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
 
     by_block = dealt.groupBy("block")
-    keys = by_block.applyInArrow(send_keys, "bucket long, block long, keys binary, several binary")
-    shared = keys.groupBy("bucket").applyInArrow(answer_keys, "block long, bucket long, keys binary")
+    keys = by_block.applyInArrow(send_keys, "bucket long, block long, keys binary, spread binary")
+    shared = keys.groupBy("bucket").applyInArrow(answer_keys, "block long, bucket long, keys binary, crowded binary")
     runs = by_block.cogroup(shared.groupBy("block")).applyInArrow(
-        send_runs, "block long, bucket long, runs binary, sizes binary, keys binary, docs binary")
+        send_runs, "block long, bucket long, runs binary, sizes binary, keys binary, docs binary, crowded binary")
     answers = runs.groupBy("bucket").applyInArrow(
-        answer_runs, "block long, bucket long, keys binary, parts binary, windows binary, first binary")
+        answer_runs, "block long, bucket long, crowded binary, keys binary, parts binary, windows binary, first binary")
     result = by_block.cogroup(answers.groupBy("block")).applyInArrow(
         cut, "id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
     return result.select(F.col("id").alias(doc_id), "n_bytes", "removed", "kept")

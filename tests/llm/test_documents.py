@@ -82,17 +82,26 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in near_duplicates.connected_components(links).collect()} == {(i, 0) for i in range(1, 60)}
 
 
-@pytest.mark.parametrize("block_bytes", [4 << 20, 3000])
-def test_repeated_passages(spark, block_bytes, monkeypatch):
+@pytest.mark.parametrize("block_bytes, crowded_runs", [(4 << 20, 1 << 13), (3000, 1 << 13), (4 << 20, 1), (3000, 2)])
+def test_repeated_passages(spark, block_bytes, crowded_runs, monkeypatch):
     passage = "a passage of more than fifty bytes that several of these made-up documents share. "
     texts = [*plain.ODD_TEXTS, passage + "first", "ü" + passage, passage[7:] + passage, "ab" * 200, "b" + "ab" * 90, passage * 3]
     monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(repeated_passages, "CROWDED_RUNS", crowded_runs)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     rows = repeated_passages.cut_repeats(docs).collect()
     found = {r.doc_id: (r.n_bytes, sum(s.end - s.start for s in r.removed), len(r.removed), hashlib.sha256(r.kept).hexdigest()) for r in rows}
     assert found == plain.without_earlier_repeats(enumerate(texts))
 
 
+def test_equal_windows_of_more_than_two_mebibytes():
+    letters = np.random.default_rng(3).integers(97, 101, (1 << 21) + 1000, np.uint8)
+    letters[-500:] = letters[:500]
+    classes, _ = repeated_passages.equal_windows([letters.tobytes()], 50)
+    # Random windows of 50 letters are all different, but for the 451 that were copied.
+    assert len(np.unique(classes)) == len(classes) - 451 and (classes[:451] == classes[-451:]).all()
+
+
 def test_packing_keeps_every_token(docs, texts):
     from tokenizers import Tokenizer
 
