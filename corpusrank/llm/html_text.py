@@ -52,11 +52,12 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool]]:
     """``(path, text, aside)`` of every non-empty block of text, in page order.
 
     The path names the open elements. An end tag closes everything opened since its start tag; one without a start
-    tag does nothing. Raw elements end only at their own end tag.
+    tag does nothing. Raw elements end only at their own end tag. A marked element within a line, such as a share
+    link, is left out of its block, which runs on after it.
     """
     open_tags: list[tuple[str, bool]] = []
     parts: list[str] = []
-    where, beside = "", False
+    where, beside, muted = "", False, False
 
     def flush() -> Iterator[tuple[str, str, bool]]:
         text = " ".join(unescape("".join(parts)).split())
@@ -69,13 +70,20 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool]]:
         token, position = found[0], found.end()
         named = NAME.match(token)
         if not named:
-            if token[0] != "<" or token == "<":
+            if not muted and (token[0] != "<" or token == "<"):
                 parts.append(token)
             continue
         name, closing = named[1].lower(), token[1] == "/"
-        if name in INLINE and not _aside(name, token):
+        if name in INLINE:
             if name == "br":
                 parts.append(" ")
+            at = next((i for i in reversed(range(len(open_tags))) if open_tags[i][0] == name), None) if muted else None
+            if at is not None and (closing or name == "a"):
+                del open_tags[at:]
+                where, beside, at = "/".join(t for t, _ in open_tags), any(a for _, a in open_tags), None
+            if not closing and name not in VOID and not token.endswith("/>") and (at is not None or _aside(name, token)):
+                open_tags.append((name, _aside(name, token)))
+            muted = any(a and t in INLINE for t, a in open_tags)
             continue
         yield from flush()
         if name in RAW and not closing:
@@ -87,10 +95,12 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool]]:
             if at is not None:
                 del open_tags[at:]
         elif name not in VOID and not token.endswith("/>"):
-            if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
-                open_tags.pop()
+            last = next((i for i in reversed(range(len(open_tags))) if open_tags[i][0] not in INLINE), None)
+            if name in ("p", "li") and last is not None and open_tags[last][0] == name:
+                del open_tags[last:]
             open_tags.append((name, _aside(name, token)))
         where, beside = "/".join(t for t, _ in open_tags), any(a for _, a in open_tags)
+        muted = any(a and t in INLINE for t, a in open_tags)
     yield from flush()
 
 

@@ -19,6 +19,12 @@ def test_main_text(spark):
     assert [found[i] for i in (10, 11, 12, 13)] == ["", "", "plain text", "unclosed text"]
 
 
+def test_text_goes_on_after_a_marked_element_in_the_line():
+    page = """<article><p>One <span class="ad">Buy <span>this</span> now</span> two <a class="share" href="#">Share</a>three.</p>
+    <span class="comments-link">5 comments</span><p>Four <a class="share">Share<p>Five</p></article>"""
+    assert html_text.main_text(page) == "One two three.\nFour\nFive"
+
+
 def test_alignment_makes_slots_optional_or_variable():
     streams = [[["h", "Title", 1], ["p", t, 1], *extra] for t, extra in (("a", []), ("b", [["x", "ad", 1]]), ("c", []))]
     assert html_text.infer_wrapper(streams) == [["h", "Title", 3], ["p", None, 3], ["x", "ad", 1]]
