@@ -4,7 +4,8 @@ Pages of one site share a template. Each page becomes a stream of tags and text
 such as list items or paragraphs, fold into one. The streams of a host are then aligned one after another into a
 wrapper, a regular expression without alternatives: where two streams differ, the tokens that only one has become
 optional. A text slot that says the same on all pages of a host is part of the template; others carry content. The
-main text is what stands in content slots outside menus, headers, footers, sidebars, notices, adverts and forms.
+main text is what stands in content slots outside menus, headers, footers, sidebars, notices, adverts and forms. Pages
+that mark their article need no template: all of its text is kept.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -104,10 +106,16 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool]]:
     yield from flush()
 
 
-def template_stream(html: str) -> list[tuple[str, str | None]]:
-    """The page as ``(path, text)`` slots; neighbouring slots of one path fold into a repeated one without text."""
+def text_digest(page: Iterable[tuple[str, str, bool]]) -> int:
+    """A 63-bit checksum of the text in a page's ``blocks`` that is not beside the article."""
+    text = "\n".join(text for _, text, aside in page if not aside)
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()) >> 1
+
+
+def template_stream(page: Iterable[tuple[str, str, bool]]) -> list[tuple[str, str | None]]:
+    """A page's ``blocks`` as ``(path, text)`` slots; neighbours of one path fold into a repeated one without text."""
     stream: list[tuple[str, str | None]] = []
-    for path, text, _ in blocks(html):
+    for path, text, _ in page:
         if stream and stream[-1][0] == path:
             stream[-1] = (path, None)
         else:
@@ -140,16 +148,16 @@ def infer_wrapper(streams: Iterable[list[list]]) -> list[list]:
 
 
 def main_text(html: str | None, template: frozenset[tuple[str, str]] = frozenset()) -> str:
-    """Text of the page's article, one block a line, without slots that belong to the host's ``template``.
+    """Text of the page's article, one block a line.
 
-    Pages with an ``article`` or ``main`` element are cut to it. A null or empty page has no text.
+    Pages with an ``article`` or ``main`` element are cut to it; from others, slots that belong to the host's
+    ``template`` are left out. A null or empty page has no text.
     """
     found = [(path, text) for path, text, aside in blocks(html or "") if not aside]
     for element in MAIN:
-        inner = [(p, t) for p, t in found if element in p.split("/")]
+        inner = [t for p, t in found if element in p.split("/")]
         if inner:
-            found = inner
-            break
+            return "\n".join(inner)
     return "\n".join(t for p, t in found if (p, t) not in template)
 
 
@@ -157,36 +165,41 @@ def host_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Dat
     """``host`` and ``fixed``, the slots (``path`` and ``text``) that say the same on all of the host's pages.
 
     Each task aligns its own pages of a host first, so a host with very many pages sends one partial wrapper per
-    task. Hosts with fewer than ``LEAST_PAGES`` different pages have no template, nor has a slot on part of the pages.
+    task. Hosts with fewer than ``LEAST_PAGES`` pages of different text have no template, nor has a slot on part of
+    the pages. ``texts`` holds checksums of different texts, as many as it takes to tell.
     """
-    kind = "host string, pages long, wrapper array<struct<path:string,text:string,pages:long>>"
+    kind = "host string, pages long, texts array<long>, wrapper array<struct<path:string,text:string,pages:long>>"
 
-    def rows(hosts: dict[str, tuple[int, list[list]]]) -> pa.RecordBatch:
+    def rows(hosts: dict[str, tuple[int, set[int], list[list]]]) -> pa.RecordBatch:
         return pa.record_batch({
-            "host": pa.array(list(hosts), pa.string()), "pages": pa.array([n for n, _ in hosts.values()], pa.int64()),
-            "wrapper": pa.array([[{"path": p, "text": t, "pages": n} for p, t, n in w] for _, w in hosts.values()],
+            "host": pa.array(list(hosts), pa.string()), "pages": pa.array([n for n, _, _ in hosts.values()], pa.int64()),
+            "texts": pa.array([sorted(d)[:LEAST_PAGES] for _, d, _ in hosts.values()], pa.list_(pa.int64())),
+            "wrapper": pa.array([[{"path": p, "text": t, "pages": n} for p, t, n in w] for _, _, w in hosts.values()],
                                 pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("pages", pa.int64())])))})
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hosts: dict[str, tuple[int, list[list]]] = {}
+        hosts: dict[str, tuple[int, set[int], list[list]]] = {}
         for batch in batches:
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                n, wrapper = hosts.get(host, (0, []))
-                stream = [[p, t, 1] for p, t in template_stream(page)]
-                hosts[host] = n + 1, infer_wrapper([wrapper, stream] if wrapper else [stream])
+                n, texts, wrapper = hosts.get(host, (0, set(), []))
+                found = list(blocks(page))
+                if len(texts) < LEAST_PAGES:
+                    texts.add(text_digest(found))
+                stream = [[p, t, 1] for p, t in template_stream(found)]
+                hosts[host] = n + 1, texts, infer_wrapper([wrapper, stream] if wrapper else [stream])
         yield rows(hosts)
 
     def merge(table: pa.Table) -> pa.Table:
         partial = [[[s["path"], s["text"], s["pages"]] for s in w] for w in table["wrapper"].to_pylist()]
         partial.sort(key=repr)
         total = sum(table["pages"].to_pylist())
-        return pa.Table.from_batches([rows({table["host"][0].as_py(): (total, infer_wrapper(partial))})])
+        texts = {d for found in table["texts"].to_pylist() for d in found}
+        return pa.Table.from_batches([rows({table["host"][0].as_py(): (total, texts, infer_wrapper(partial))})])
 
     source = pages.where(F.col(html) != "").select(url_host(F.col(url)).alias("host"), F.col(html).alias("html"))
     wrappers = source.mapInArrow(learn, kind).groupBy("host").applyInArrow(merge, kind)
     fixed = F.filter("wrapper", lambda s: s["text"].isNotNull() & (s["pages"] == F.col("pages")))
-    varied = F.exists("wrapper", lambda s: s["text"].isNull())
-    return wrappers.where((F.col("pages") >= LEAST_PAGES) & varied).select("host", F.transform(
+    return wrappers.where(F.size("texts") >= LEAST_PAGES).select("host", F.transform(
         fixed, lambda s: F.struct(s["path"].alias("path"), s["text"].alias("text"))).alias("fixed")).where(F.size("fixed") > 0)
 
 

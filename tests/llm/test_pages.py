@@ -14,11 +14,20 @@ def test_main_text(spark):
     rows += [(10, None, None), (11, "x", ""), (12, "http://b.example/", "plain <i>text</i>"), (13, "http://b.example/", "<p>unclosed <b>text")]
     pages = spark.createDataFrame([(*r, "clash") for r in rows], "page_id long, url string, html string, host string")
     found = {r.page_id: r.text for r in html_text.extract_pages(pages).collect()}
-    # "Read our rules" stands on every page of the host, so it is part of the template.
-    assert found[1] == "Title 1\nFirst bold& more 1\nSecond line 1\nOwn 1"
+    # "Read our rules" stands on every page of the host, but in the article.
+    assert found[1] == "Title 1\nFirst bold& more 1\nSecond line 1\nRead our rules\nOwn 1"
     assert [found[i] for i in (10, 11, 12, 13)] == ["", "", "plain text", "unclosed text"]
 
 
+def test_template_of_pages_without_an_article(spark):
+    page = "<body><nav><ul><li>Home</li><li>News</li></ul></nav><h1>{0}</h1><div><p>Text {0}</p></div><section>Read our rules</section></body>"
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(4)] + [(i, f"http://copies.example/{i}", page.format(0)) for i in range(4, 8)]
+    found = {r.page_id: r.text for r in html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1] == "1\nText 1"
+    # One page under four addresses does not tell what belongs to the template.
+    assert found[5] == "0\nText 0\nRead our rules"
+
+
 def test_text_goes_on_after_a_marked_element_in_the_line():
     page = """<article><p>One <span class="ad">Buy <span>this</span> now</span> two <a class="share" href="#">Share</a>three.</p>
     <span class="comments-link">5 comments</span><p>Four <a class="share">Share<p>Five</p></article>"""
