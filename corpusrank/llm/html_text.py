@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import reduce
 from hashlib import blake2b
 from html import unescape
 
@@ -40,7 +41,6 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 MAIN = ("article", "main")
 LEAST_PAGES = 3
-LONGEST_WRAPPER = 2000
 
 
 def _aside(name: str, tag: str) -> bool:
@@ -136,7 +136,7 @@ def align(wrapper: list[list], stream: list[list]) -> list[list]:
             merged += [[p, t if t == u else None, n + m] for (p, t, n), (_, u, m) in zip(wrapper[a:b], stream[c:d])]
         else:
             merged += [list(s) for s in wrapper[a:b]] + [list(s) for s in stream[c:d]]
-    return merged[:LONGEST_WRAPPER]
+    return merged
 
 
 def infer_wrapper(streams: Iterable[list[list]]) -> list[list]:
@@ -147,6 +147,18 @@ def infer_wrapper(streams: Iterable[list[list]]) -> list[list]:
     return wrapper
 
 
+def on_all_pages(wrapper: list[list], stream: list[list]) -> list[list]:
+    """Align a host's fixed slots with those of more pages, and keep the ones that say the same on all of them.
+
+    A slot that one page lacks can never be fixed again, so it is left out before the alignment, and the wrapper is
+    never longer than the shortest page.
+    """
+    both = {(p, t) for p, t, _ in wrapper} & {(p, t) for p, t, _ in stream}
+    sides = [list({(p, t): [p, t, n] for p, t, n in side if t is not None and (p, t) in both}.values()) for side in (wrapper, stream)]
+    pages = sum(side[0][2] for side in sides if side)
+    return [s for s in infer_wrapper(sides) if s[1] is not None and s[2] == pages]
+
+
 def main_text(html: str | None, template: frozenset[tuple[str, str]] = frozenset()) -> str:
     """Text of the page's article, one block a line.
 
@@ -186,7 +198,7 @@ def host_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Dat
                 if len(texts) < LEAST_PAGES:
                     texts.add(text_digest(found))
                 stream = [[p, t, 1] for p, t in template_stream(found)]
-                hosts[host] = n + 1, texts, infer_wrapper([wrapper, stream] if wrapper else [stream])
+                hosts[host] = n + 1, texts, on_all_pages(wrapper, stream) if n else stream
         yield rows(hosts)
 
     def merge(table: pa.Table) -> pa.Table:
@@ -194,7 +206,7 @@ def host_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Dat
         partial.sort(key=repr)
         total = sum(table["pages"].to_pylist())
         texts = {d for found in table["texts"].to_pylist() for d in found}
-        return pa.Table.from_batches([rows({table["host"][0].as_py(): (total, texts, infer_wrapper(partial))})])
+        return pa.Table.from_batches([rows({table["host"][0].as_py(): (total, texts, reduce(on_all_pages, partial))})])
 
     source = pages.where(F.col(html) != "").select(url_host(F.col(url)).alias("host"), F.col(html).alias("html"))
     wrappers = source.mapInArrow(learn, kind).groupBy("host").applyInArrow(merge, kind)

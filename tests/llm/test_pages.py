@@ -28,6 +28,14 @@ def test_template_of_pages_without_an_article(spark):
     assert found[5] == "0\nText 0\nRead our rules"
 
 
+def test_template_after_a_very_long_page(spark):
+    page = "<body>{0}<section>Read our rules</section></body>"
+    body = lambda i: "".join(f"<h2>Head {i} {k}</h2><p>Text {i} {k}</p>" for k in range(1500 if i == 0 else 2))
+    rows = [(i, f"http://a.example/{i}", page.format(body(i))) for i in range(4)]
+    found = html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    assert len(found) == 4 and not any("Read our rules" in r.text for r in found)
+
+
 def test_text_goes_on_after_a_marked_element_in_the_line():
     page = """<article><p>One <span class="ad">Buy <span>this</span> now</span> two <a class="share" href="#">Share</a>three.</p>
     <span class="comments-link">5 comments</span><p>Four <a class="share">Share<p>Five</p></article>"""
