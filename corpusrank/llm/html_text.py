@@ -29,7 +29,7 @@ LABELS = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^'
 #: Elements whose content is never text of the page.
 RAW = {"script", "style", "template", "noscript", "iframe", "svg", "textarea", "title", "object", "canvas"}
 #: Elements that hold something other than the article.
-ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "head", "figcaption"}
+ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "head"}
 #: Words in class, id or role that mark such a part.
 ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
                "contentinfo", "cookie", "cookies", "discussion", "disqus", "footer", "header", "login", "masthead", "menu", "modal", "nav",

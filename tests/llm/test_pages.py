@@ -36,6 +36,11 @@ def test_template_after_a_very_long_page(spark):
     assert len(found) == 4 and not any("Read our rules" in r.text for r in found)
 
 
+def test_captions_are_text_of_the_article():
+    page = "<article><p>One</p><figure><img src='x'><figcaption>A mill in 1900</figcaption></figure><p>Two</p></article>"
+    assert html_text.main_text(page) == "One\nA mill in 1900\nTwo"
+
+
 def test_text_goes_on_after_a_marked_element_in_the_line():
     page = """<article><p>One <span class="ad">Buy <span>this</span> now</span> two <a class="share" href="#">Share</a>three.</p>
     <span class="comments-link">5 comments</span><p>Four <a class="share">Share<p>Five</p></article>"""
