@@ -1,22 +1,28 @@
 """Pack tokenized documents into training sequences with related neighbours side by side.
 
-Documents are dealt into shards, and each shard gets a BM25 inverted index over its token ids. A sequence starts
-with a seed document; the unused documents that score highest for it fill the rest of the window. The one that
-does not fit is cut, and its rest is the next seed, so only the last sequence of a shard can be short.
+Documents are sorted by their most telling tokens, those with the highest BM25 weight, and cut into shards in that
+order, so related documents meet in one shard at any corpus size. Each shard gets a BM25 inverted index over its token
+ids. A sequence starts with a seed document; the unused documents that score highest for it fill the rest of the
+window. The one that does not fit is cut, and its rest is the next seed, so only the last sequence of a shard can be
+short.
 """
 
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusrank.session import materialize
+
 SEQUENCE_TOKENS = 2048
 SHARD_DOCUMENTS = 1024
 END_OF_DOCUMENT = 1
@@ -24,6 +30,8 @@ K1, B = 1.2, 0.75
 COMMON_TOKENS = 1024
 CACHED_WORDS = 400_000
 SEQUENCES_PER_SHARD = 1 << 32
+SHARDS_PER_TASK = 4
+TELLING_TOKENS = 4
 
 
 #: How the word tokenizer splits lower-case text, and the characters that stand for bytes in its vocabulary.
@@ -160,6 +168,44 @@ def fill_sequences(docs: list[np.ndarray], sequence_tokens: int) -> list[tuple[i
             unused[doc] = False
 
 
+def document_counts(tokens: DataFrame) -> np.ndarray:
+    """How many documents have each token id. Every document has the end token."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            if len(batch):
+                found = np.bincount(np.concatenate([np.unique(np.frombuffer(x.as_buffer(), "<u4")) for x in batch.column(0)]), minlength=len(total))
+                found[:len(total)] += total
+                total = found
+        token = np.flatnonzero(total)
+        yield pa.record_batch({"token": token, "docs": total[token]})
+
+    rows = tokens.select("ids").mapInArrow(count, "token long, docs long").groupBy("token").agg(F.sum("docs")).collect()
+    counts = np.zeros(max((r[0] for r in rows), default=END_OF_DOCUMENT) + 1, np.int64)
+    for token, docs in rows:
+        counts[token] = docs
+    return counts
+
+
+def telling_tokens(ids: Column, counts: np.ndarray, least: int) -> Column:
+    """The tokens with the highest BM25 weight in a document, best first, as binary that sorts by token id.
+
+    Tokens that fewer than ``least`` documents have come last: they hardly lead to others.
+    """
+    idf = np.where(counts < least, 0, np.log1p((counts[END_OF_DOCUMENT] - counts + 0.5) / (counts + 0.5))).astype(np.float32)
+
+    @F.arrow_udf("binary")
+    def telling(column: pa.Array) -> pa.Array:
+        found = []
+        for x in column:
+            token, often = np.unique(np.frombuffer(x.as_buffer(), "<u4"), return_counts=True)
+            weight = often / (often + K1) * idf[token]
+            found.append(token[np.argsort(-weight, kind="stable")[:TELLING_TOKENS]].astype(">u4").tobytes())
+        return pa.array(found, pa.binary())
+
+    return telling(ids)
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text",
                    sequence_tokens: int = SEQUENCE_TOKENS, shard_documents: int = SHARD_DOCUMENTS) -> DataFrame:
     """All documents cut into pieces that fill sequences of ``sequence_tokens``.
@@ -168,21 +214,33 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id",
     bytes a token), ``doc_tokens`` (with the end token), ``sequence_id`` and ``offset`` in the sequence. Rows are
     packed one by one, also when they repeat; a null or empty text is its end token. Other columns play no part.
     """
-    shards = max(1, round(docs.count() / shard_documents))
-    tokens = docs.select(F.col(doc_id).alias("doc"), token_ids(F.col(text), tokenizer_path).alias("ids"))
+    tokens = materialize(docs.select(F.col(doc_id).alias("doc"), token_ids(F.col(text), tokenizer_path).alias("ids")), "document_tokens")
+    counts = document_counts(tokens)
+    tasks = max(1, round(int(counts[END_OF_DOCUMENT]) / shard_documents / SHARDS_PER_TASK))
 
-    def pack(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc", "ascending"), ("ids", "ascending")])
-        shard = table["shard"][0].as_py()
+    def pack_shard(table: pa.Table, shard: int) -> list[pa.RecordBatch]:
         ids = [np.frombuffer(x.as_buffer(), "<u4") for x in table["ids"]]
         doc, start, length, sequence, offset = np.array(fill_sequences(ids, sequence_tokens), np.int64).T
         return pa.table({
             "doc": table["doc"].take(pa.array(doc)), "start": start, "length": length,
             "ids": pa.array([ids[d][s:s + n].tobytes() for d, s, n in zip(doc, start, length)], pa.binary()),
             "doc_tokens": np.array([len(x) for x in ids], np.int64)[doc],
-            "sequence_id": sequence + shard * SEQUENCES_PER_SHARD, "offset": offset})
+            "sequence_id": sequence + shard * SEQUENCES_PER_SHARD, "offset": offset}).combine_chunks().to_batches()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, shard = None, TaskContext.get().partitionId() << 16
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            waiting = pa.concat_tables([waiting, rows]) if waiting else rows
+            # What is left at the end is between half a shard and one and a half.
+            while 2 * len(waiting) >= 3 * shard_documents:
+                yield from pack_shard(waiting[:shard_documents], shard)
+                waiting, shard = waiting[shard_documents:], shard + 1
+        if waiting:
+            yield from pack_shard(waiting, shard)
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    packed = tokens.withColumn("shard", F.pmod(F.xxhash64("doc"), F.lit(shards))).groupBy("shard").applyInArrow(
-        pack, f"doc {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    keyed = tokens.withColumn("telling", telling_tokens(F.col("ids"), counts, max(2, shard_documents // 16)))
+    ordered = keyed.repartitionByRange(tasks, "telling", "doc").sortWithinPartitions("telling", "doc", "ids").select("doc", "ids")
+    packed = ordered.mapInArrow(pack, f"doc {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
     return packed.withColumnRenamed("doc", doc_id)

@@ -128,6 +128,18 @@ def test_related_documents_share_sequences():
     assert np.mean([max(map(t.count, t)) / len(t) for t in together.values()]) > 0.8
 
 
+def test_related_documents_meet_among_many_shards(spark):
+    random = np.random.default_rng(4)
+    topics = [["".join(map(chr, random.integers(97, 123, 6))) for _ in range(30)] for _ in range(40)]
+    rows = [(i, " ".join(random.choice(topics[i % 40], 60))) for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    pieces = packing.pack_documents(docs, jobs.tokenizer_file(), sequence_tokens=1024, shard_documents=32).collect()
+    together = {}
+    for p in pieces:
+        together.setdefault(p.sequence_id, []).append(p.doc_id % 40)
+    assert np.mean([max(map(t.count, t)) / len(t) for t in together.values()]) > 0.6
+
+
 def test_language_accuracy_on_held_out_documents(spark, data_dir):
     found = jobs.document_languages(spark, f"{data_dir}/sf0.01").where("held_out")
     truth = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "lang")
