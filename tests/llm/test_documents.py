@@ -174,6 +174,11 @@ def test_word_counts_behind_the_likelihood(docs, texts):
     assert {r.doc_id: (r.n_tokens, r.n_known) for r in rows} == {d: (len(words(t)), sum(w in known for w in words(t))) for d, t in texts}
 
 
+def test_unlabelled_documents_stay_in_the_pipeline(spark, docs):
+    kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r.doc_id for r in kept.collect()} == {*range(3, len(plain.ODD_TEXTS))}
+
+
 def test_pipeline_stages(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
