@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusrank.llm import (
+    byte_bpe,
     decontamination,
+    fill_in_middle,
     html_text,
     language_id,
     language_model_scores,
@@ -18,6 +21,7 @@ from corpusrank.llm import (
     quality_rules,
     repeated_passages,
     url_filter,
+    vector_codes,
 )
 
 #: Which sites to take pages from, and which parts of them to leave out.
@@ -109,3 +113,30 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each crawled page."""
     texts = html_text.extract_pages(_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def middle_filling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents rearranged to train filling in a middle, with checksums of the result and of the text rebuilt from it."""
+    moved = fill_in_middle.rearrange_middles(_table(spark, folder, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes of all embeddings, with what is lost by each and by all of its label."""
+    vectors = _table(spark, folder, "embeddings").select(F.struct("vec_id", "label").alias("key"), "embedding")
+    codes, books = vector_codes.encode_vectors(vectors, "key")
+    checksum = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = codes.select("key.*", F.lower(F.hex("code")).alias("code"), "error")
+    lost = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(lost, F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(checksum).alias("codebooks_sha256")))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of each document's tokens, and the checksum of what they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                         F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))

@@ -1,6 +1,7 @@
 """Plain Python versions of what the operators compute, for small inputs, and rows made up for the tests."""
 
 import hashlib
+import math
 import re
 from collections import Counter
 
@@ -91,3 +92,32 @@ def without_earlier_repeats(docs, length=50):
         spans = len(re.findall(b"\1+", bytes(cut)))
         result[d] = (len(b), sum(cut), spans, hashlib.sha256(bytes(x for x, c in zip(b, cut) if not c)).hexdigest())
     return result
+
+
+def middle_filling(doc_id, text):
+    """Code points, form, lengths of prefix and middle, and the rearranged text."""
+    text, key = text or "", hashlib.sha256(f"1:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    draws = [int(key[i:i + 8], 16) for i in (0, 8, 16, 24)]
+    a, b = sorted(d % (len(text) + 1) for d in draws[:2])
+    prefix, middle, suffix = text[:a], text[a:b], text[b:]
+    if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= 90:
+        return len(text), "plain", None, None, text
+    if draws[3] % 100 < 20:
+        return len(text), "spm", a, b - a, f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(text), "psm", a, b - a, f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def vector_codes(vectors, parts=8, entries=16, rounds=6):
+    """Code and error of each ``(id, vector)``, and the codebooks, with every part compared to every entry each time."""
+    split = lambda v: [tuple(v[i:i + len(v) // parts]) for i in range(0, len(v), len(v) // parts)]
+    rows = [(i, split([math.floor(4096 * x) for x in v])) for i, v in sorted(vectors) if v is not None and all(x is not None and math.isfinite(x) for x in v)]
+    books = [[v[p] for _, v in rows[:entries]] for p in range(parts)]
+    nearest = lambda part, book: min((sum((x - y) ** 2 for x, y in zip(part, entry)), e) for e, entry in enumerate(book))
+    for _ in range(rounds):
+        for p, book in enumerate(books):
+            found = [[] for _ in book]
+            for _, v in rows:
+                found[nearest(v[p], book)[1]].append(v[p])
+            books[p] = [tuple(sum(c) // len(f) for c in zip(*f)) if f else entry for f, entry in zip(found, book)]
+    last = [(i, [nearest(v[p], books[p]) for p in range(parts)]) for i, v in rows]
+    return [(i, bytes(e for _, e in n), sum(d for d, _ in n)) for i, n in last], books
