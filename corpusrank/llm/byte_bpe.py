@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 #: Splits off contractions, words, numbers, runs of other signs and white space; words take one space before them along.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-STRETCH = 1 << 20
-MATRIX_ROWS = 1 << 14
+STRETCH = 1 << 18
+MATRIX_ROWS = 1 << 13
 LONGEST_ROW = 256
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 NONE = np.int32(2**31 - 1)
 #: Counts as neither letter, number nor white space.
 SIGN = "\u0378"
@@ -174,23 +174,22 @@ class Encoder:
     def stretches(self, texts: Iterable[str | None]) -> Iterator[tuple[int, str]]:
         """Texts with their places; long ones in stretches that end with a word, so that no piece is cut."""
         for place, text in enumerate(texts):
-            start, size = 0, len(text or "")
-            while start < size:
-                gap = self.word_end.search(text, start + STRETCH) if size - start > STRETCH else None
-                end = gap.start() + 1 if gap else size
-                yield place, text[start:end]
-                start = end
+            text, start = text or "", 0
+            while len(text) - start > STRETCH and (gap := self.word_end.search(text, start + STRETCH)):
+                yield place, text[start:gap.start() + 1]
+                start = gap.start() + 1
+            yield place, text[start:]
 
     def encode(self, texts: Iterable[str | None]) -> list[bytearray]:
         """Ids of each text, four bytes each. A null text has none."""
-        texts, group, size = list(texts), [], 0
-        found = [bytearray() for _ in texts]
+        found, group, size = [], [], 0
         for place, text in chain(self.stretches(texts), [(-1, "")]):
             if group and (place < 0 or size + len(text) > STRETCH):
                 if len(self.known) > REMEMBERED_PIECES:
                     self.known.clear()
                 self.learn(set(chain.from_iterable(p for _, p in group)).difference(self.known))
                 for i, pieces in group:
+                    found.extend(bytearray() for _ in range(len(found), i + 1))
                     found[i] += b"".join(map(self.known.__getitem__, pieces))
                 group, size = [], 0
             group.append((place, self.pieces(text)))
@@ -215,7 +214,8 @@ def encode_text(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) ->
         ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
-    return encode(text)
+    # Not given as deterministic, so that a text is encoded once and not again for every use of its ids.
+    return encode.asNondeterministic()(text)
 
 
 @cache
