@@ -97,7 +97,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Learned quality score of each document; a fifth of the labels is held out to measure it."""
     docs = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").where(_fold("doc_id", 5) != 0).select("doc_id", "quality")
-    model = quality_model.fit(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality_model.fit(docs, labels)
     scored = docs.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

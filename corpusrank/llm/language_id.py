@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusrank.llm.text_arrays import lower_ascii, row_slices, sums_by_row, utf8_bytes
+from corpusrank.llm.text_arrays import cut_long_rows, lower_ascii, row_slices, sums_by_row, utf8_bytes
 
 UNDETERMINED = "und"
 PIECE_BYTES = 1000
 DIMENSIONS = 4096
 LONGEST_NGRAM = 4
-SLICE_BYTES = 1 << 21
+#: Texts are scored in parts of this size at most, a whole number of pieces.
+SLICE_BYTES = 256 * PIECE_BYTES
 
 
 def _presence(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,22 +64,21 @@ class LanguageModel:
         """
         data, offsets = utf8_bytes(texts)
         n = len(offsets) - 1
-        best, score = np.full(n, -1), np.zeros(n)
-        lettered = sums_by_row((lower_ascii(data) - 97 < 26), offsets) > 0
-        for i in np.flatnonzero(~lettered & (np.diff(offsets) > 0)):
-            lettered[i] = any(c.isalpha() for c in texts[int(i)].as_py())
-        for a, b in row_slices(offsets, SLICE_BYTES) if self.languages else ():
-            part = offsets[a:b + 1]
-            if part[-1] == part[0]:
-                continue
-            present, text, size = _presence(data[part[0]:part[-1]], part - part[0])
-            total = np.zeros((b - a, len(self.languages)))
-            np.add.at(total, text, self.scores(present) * size[:, None])
-            total /= np.maximum(np.diff(part), 1)[:, None]
-            best[a:b], score[a:b] = total.argmax(1), np.clip(total.max(1), 0, 1)
-        best[~lettered], score[~lettered] = -1, 0
+        total, letters = np.zeros((n, len(self.languages) + 1)), np.zeros(n, np.int64)
+        cuts, row = cut_long_rows(offsets, SLICE_BYTES)
+        for a, b in row_slices(cuts, SLICE_BYTES) if self.languages else ():
+            part, own = cuts[a:b + 1] - cuts[a], row[a:b]
+            if part[-1]:
+                here = data[cuts[a]:cuts[b]]
+                np.add.at(letters, own, sums_by_row(lower_ascii(here) - 97 < 26, part))
+                present, text, size = _presence(here, part)
+                np.add.at(total[:, :-1], own[text], self.scores(present) * size[:, None])
+        for i in np.flatnonzero((letters == 0) & (np.diff(offsets) > 0)):
+            letters[i] = any(c.isalpha() for c in texts[int(i)].as_py())
+        total[:, -1], total[letters == 0] = -np.inf, [*[-1.0] * len(self.languages), 0.0]
+        best, score = total.argmax(1), np.clip(total.max(1) / np.maximum(np.diff(offsets), 1), 0, 1)
         names = pa.array([*self.languages, UNDETERMINED])
-        return pa.StructArray.from_arrays([names.take(pa.array(best % len(names))), pa.array(score)], ["lang", "score"])
+        return pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(score)], ["lang", "score"])
 
     def predict(self, text: Column) -> Column:
         model = self

@@ -132,11 +132,13 @@ def fit_network(vectors: np.ndarray, features: np.ndarray, good: np.ndarray, uni
     return QualityModel(vectors, centre, spread, *weights, float(min(np.geomspace(0.5, 8, 40), key=loss)))
 
 
-def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "quality", most_rows: int = 20_000) -> QualityModel:
-    """Learn word vectors from all of ``docs`` and the network from rows of ``labelled`` with a label of 0 or 1.
+def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
+        most_rows: int = 20_000) -> QualityModel:
+    """Learn word vectors from all of ``docs`` and the network from those that ``labels`` gives a 0 or 1.
 
-    The network is fitted on at most ``most_rows`` labelled rows, picked by the hash of the text; only their short
-    feature vectors come to the driver. Rows without a label are left out. Without labels every score is about 0.5.
+    The network is fitted on at most ``most_rows`` labels, picked by the hash of their id before any text is read; only
+    short feature vectors come to the driver. Null labels and labels of unknown documents are left out, and a repeated
+    id counts each time. Without labels every score is about 0.5.
     """
     vectors = word_vectors(docs, text)
 
@@ -144,8 +146,9 @@ def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in pooled(texts, vectors)], pa.binary())
 
-    sample = (labelled.where(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"))
-              .orderBy(F.xxhash64("text"), "label").limit(most_rows))
-    rows = sample.select("label", features("text").alias("features")).collect()
+    picked = (labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("_id"), F.col(label).cast("double").alias("_label"))
+              .orderBy(F.xxhash64("_id"), "_id", "_label").limit(most_rows))
+    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(picked), "_id")
+    rows = sorted(texts.select("_id", "_label", features("_text").alias("features")).collect())
     x = np.array([np.frombuffer(r.features, np.float32) for r in rows]).reshape(len(rows), DIMENSIONS)
-    return fit_network(vectors, x.astype(np.float64), np.array([r.label for r in rows]))
+    return fit_network(vectors, x.astype(np.float64), np.array([r["_label"] for r in rows]))

@@ -45,6 +45,15 @@ def row_slices(offsets: np.ndarray, max_bytes: int) -> Iterator[tuple[int, int]]
         row = end
 
 
+def cut_long_rows(offsets: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets of parts of at most ``most`` bytes, each within one text, and the text of each part."""
+    lengths = np.diff(offsets)
+    parts = np.maximum(-(-lengths // most), 1)
+    row = np.repeat(np.arange(len(lengths)), parts)
+    number = np.arange(len(row)) - (np.cumsum(parts) - parts)[row]
+    return np.append(offsets[:-1][row] + number * most, offsets[-1]), row
+
+
 def sums_by_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` in each range ``offsets[i]:offsets[i + 1]``; empty ranges give 0."""
     total = np.concatenate([np.zeros(1, np.int64 if values.dtype.kind in "bui" else np.float64), np.cumsum(values)])

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import plain
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,6 +180,23 @@ def test_unlabelled_documents_stay_in_the_pipeline(spark, docs):
     assert {r.doc_id for r in kept.collect()} == {*range(3, len(plain.ODD_TEXTS))}
 
 
+def test_predicted_languages_fill_gaps(spark):
+    words = {"en": "the and of this that with from ", "de": "und der nicht eine auch wird für ", "fr": "les des une dans pour avec être "}
+    rows = [(i, words[k] * (3 + i % 5), k if i % 4 else None, i) for i, k in enumerate(["en", "de", "fr"] * 20)] + [(99, "123 !", "en", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, _id int")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id: r.lang for r in kept.collect()} == {i: ["en", "de", "fr"][i % 3] for i in range(60)}
+
+
+def test_a_long_text_is_scored_in_parts(docs):
+    model = language_id.fit_pieces(["the and of this that with", "und der nicht eine auch wird"], ["en", "de"])
+    texts = pa.array(["the and of this that with from " * 60_000, None, "und der nicht " * 3, "", "the and of this that with from " * 30])
+    found = model.predict_batch(texts).to_pylist()
+    assert [f["lang"] for f in found] == ["en", "und", "de", "und", "en"]
+    assert abs(found[0]["score"] - found[4]["score"]) < 0.05 and found[1]["score"] == 0
+
+
 def test_pipeline_stages(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
