@@ -26,14 +26,16 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and texts without a letter.
+    """Drop documents whose language cannot be told, null texts and texts without a letter, and label the others.
 
-    Without any labelled document there is no model to ask, and the letters alone decide.
+    A document without a language gets the predicted one; a language that is given stays. Without any labelled
+    document there is no model to ask, and the letters alone decide.
     """
     model = language_id.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(model.predict(F.col("text"))["lang"] != language_id.UNDETERMINED)
+    told = docs.withColumn("_told", model.predict(F.col("text"))["lang"]).where(F.col("_told") != language_id.UNDETERMINED)
+    return told.withColumn("lang", F.coalesce("lang", "_told")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
