@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -28,7 +27,7 @@ SHARD_DOCUMENTS = 1024
 END_OF_DOCUMENT = 1
 K1, B = 1.2, 0.75
 COMMON_TOKENS = 1024
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 SEQUENCES_PER_SHARD = 1 << 32
 SHARDS_PER_TASK = 4
 TELLING_TOKENS = 4
@@ -85,20 +84,16 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-@cache
-def _encoder(path: str) -> WordEncoder:
-    """One encoder per Python worker and tokenizer."""
-    return WordEncoder(path)
-
-
 def token_ids(text: Column, tokenizer_path: str) -> Column:
     """The text's token ids as binary, four bytes each, ended by id 1. A null text has only that end."""
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     @F.arrow_udf("binary")
-    def tokenize(texts: pa.Array) -> pa.Array:
-        encode = _encoder(tokenizer_path).encode
-        return pa.array([encode(x.as_py() or "") + end for x in texts], pa.binary())
+    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Each task has an encoder of its own: workers outlive tasks, and would hold on to its words.
+        encode = WordEncoder(tokenizer_path).encode
+        for texts in batches:
+            yield pa.array([encode(x.as_py() or "") + end for x in texts], pa.binary())
 
     return tokenize(text)
 
