@@ -119,24 +119,62 @@ def upsert_revisions(stored: DataFrame | None, incoming: DataFrame) -> DataFrame
     return latest_revisions(both, revisions="revisions")
 
 
-def search_all_words(articles: DataFrame, queries: DataFrame, k: int, n_docs: int) -> DataFrame:
+def word_positions(articles: DataFrame, doc: str = "article_id", body: str = "body") -> DataFrame:
+    """Where each term stands in each document: ``term, doc, tf, positions``."""
+    rows = spread(articles.select(F.col(doc).alias("doc"), body)).where(F.col("doc").isNotNull())
+    words = rows.select("doc", F.posexplode(search_terms(markup_clean(body))).alias("_at", "term"))
+    return words.groupBy("term", "doc").agg(F.count(F.lit(1)).alias("tf"), F.sort_array(F.collect_list("_at")).alias("positions"))
+
+
+def asked_words(queries: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Queries that could match, with their words: ``query, n_words, words, rarest``.
+
+    Queries are cleaned like bodies. Each word is a struct ``df, term, offset, n_docs``; queries with a word that no
+    document holds are left out.
+    """
+    terms = search_terms(markup_clean("query"))
+    asked = queries.select("query").distinct().select("query", F.size(terms).alias("n_words"), F.posexplode(terms).alias("offset", "term"))
+    word = F.struct("df", "term", "offset", "n_docs")
+    known = asked.join(frequencies, "term").groupBy("query", "n_words").agg(F.min(word).alias("rarest"), F.collect_list(word).alias("words"))
+    return known.where(F.size("words") == F.col("n_words"))
+
+
+def search_all_words(postings: DataFrame, frequencies: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Best documents for queries of several words: ``query, rank, article_id, score``.
 
-    A document must hold every word of the query; its score is the sum of the words' TF-IDF scores, compared at 6
-    decimals (ties by article id). Queries are cleaned like bodies; repeated words count once. Each query fetches
-    only the documents of its rarest word and looks its other words up in those, so a common word such as an
-    article never brings in all of its documents.
+    ``postings`` is an index ``term, doc, tf`` and ``frequencies`` its ``term, df, n_docs``. A document must hold every
+    word of the query; its score is the sum of the words' TF-IDF scores, compared at 6 decimals (ties by article id).
+    Repeated words count once. Each query fetches only the documents of its rarest word and looks its other words up in
+    those, so a common word such as an article never brings in all of its documents.
     """
-    words = F.array_distinct(search_terms(markup_clean("query")))
-    asked = queries.select("query").distinct().select("query", F.size(words).alias("n_words"), F.explode(words).alias("term"))
-    index = materialize(term_frequency(restrict_terms(postings(articles, doc="article_id"), asked)), "query_terms")
-    word = F.struct("df", "term")
-    known = asked.join(document_frequency(index), "term").groupBy("query", "n_words").agg(
-        F.min(word).alias("rarest"), F.collect_list(word).alias("words")).where(F.size("words") == F.col("n_words"))
-    found = known.withColumn("term", F.col("rarest.term")).join(index, "term").select(
-        "query", "n_words", "doc", F.inline("words"))
-    scored = found.join(index, ["term", "doc"]).groupBy("query", "n_words", "doc").agg(
-        F.count(F.lit(1)).alias("n_found"), F.sum(F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("score"))
+    asked = materialize(asked_words(queries, frequencies), "asked_words")
+    found = asked.withColumn("term", F.col("rarest.term")).join(postings.select("term", "doc"), "term").select(
+        "query", "doc", F.inline("words")).drop("offset").distinct()
+    scored = found.join(postings.select("term", "doc", "tf"), ["term", "doc"]).groupBy("query", "doc").agg(
+        F.count(F.lit(1)).alias("n_found"), F.sum(F.col("tf") * F.log(F.col("n_docs").cast("double") / F.col("df"))).alias("score"))
+    needed = asked.select("query", F.size(F.array_distinct(F.col("words.term"))).alias("n_needed"))
     order = Window.partitionBy("query").orderBy(F.round("score", 6).desc(), "doc")
-    ranked = scored.where(F.col("n_found") == F.col("n_words")).withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.where(F.col("rank") <= k).select("query", "rank", F.col("doc").alias("article_id"), "score")
+    matches = scored.join(needed, "query").where(F.col("n_found") == F.col("n_needed"))
+    ranked = matches.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("query", "rank", F.col("doc").alias("article_id"), "score")
+
+
+def search_phrases(postings: DataFrame, frequencies: DataFrame, ranks: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Most important documents that hold each query as a phrase: ``query, rank, article_id, occurrences, pagerank``.
+
+    ``postings`` is an index with ``positions``, ``ranks`` has ``id, pagerank``. The query's words must stand side by side
+    in its order, repeated ones included. Where the query's rarest word stands says where the phrase could start; every
+    other word is then looked up in those documents alone. Documents without a rank come last, ties by article id.
+    """
+    asked = materialize(asked_words(queries, frequencies), "asked_words")
+    starts = lambda offset: F.transform("positions", lambda at: at - offset)
+    anchored = asked.withColumn("term", F.col("rarest.term")).join(postings.select("term", "doc", "positions"), "term").select(
+        "query", "n_words", "doc", starts(F.col("rarest.offset")).alias("starts"), F.inline(F.transform("words", lambda w: F.struct(w["term"], w["offset"]))))
+    held = anchored.join(postings.select("term", "doc", "positions"), ["term", "doc"]).select(
+        "query", "n_words", "doc", F.explode(F.array_intersect("starts", starts(F.col("offset")))).alias("start"))
+    whole = held.groupBy("query", "n_words", "doc", "start").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == F.col("n_words"))
+    matches = whole.groupBy("query", F.col("doc").alias("article_id")).agg(F.count(F.lit(1)).alias("occurrences"))
+    ranked = matches.join(ranks.select(F.col("id").alias("article_id"), "pagerank"), "article_id", "left")
+    order = Window.partitionBy("query").orderBy(F.round("pagerank", 6).desc_nulls_last(), "article_id")
+    return ranked.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k).select(
+        "query", "rank", "article_id", "occurrences", "pagerank")

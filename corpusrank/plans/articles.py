@@ -13,10 +13,11 @@ from corpusrank.functions.text import markup_clean as clean_expr, strip_controls
 from corpusrank.operators import autocomplete as ac
 from corpusrank.operators import graph as g
 from corpusrank.operators import search as s
+from corpusrank.operators.term_index import TermIndex
 from corpusrank.plans.tables import corpus_key, read, table_path
 from corpusrank.session import job_path, materialize
 from corpusrank.sources import formats
-from corpusrank.sources.tables import VersionedTable, source_key
+from corpusrank.sources.tables import VersionedTable, data_files, source_state
 
 DEFAULT_TERMS = ("cloud",)
 
@@ -197,6 +198,23 @@ select language, rank, id, pagerank, title from (
 where rank <= 100
 """
 
+PHRASE_SEARCH_SQL = f"""
+with l as ({LATEST_REVISION_SQL}),
+a as (select article_id, unnest(ws) as term, generate_subscripts(ws, 1) as at from (
+        select article_id, list_filter(regexp_split_to_array({_CLEAN}, '[\\s\\x0B]+'), lambda x: x <> '') as ws from l)),
+f as (select distinct lower(regexp_replace(arg_max(term, (requested_at, request_id)), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) as body
+      from suggest_requests where term is not null group by session_id),
+q as (select query, len(ws) as n, unnest(ws) as term, generate_subscripts(ws, 1) as at from (
+        select body as query, list_filter(regexp_split_to_array({_CLEAN}, '[\\s\\x0B]+'), lambda x: x <> '') as ws from f)),
+m as (select query, article_id, count(*) as occurrences from (
+        select query, n, article_id, a.at - q.at as start from q join a using (term) group by all having count(*) = n)
+      group by query, article_id),
+r as ({PAGERANK_DANGLING_SQL})
+select query, rank, article_id, occurrences, pagerank from (
+  select m.*, pagerank, (row_number() over (partition by query order by round(pagerank, 6) desc nulls last, article_id))::int as rank
+  from m left join r on r.id = article_id) where rank <= 10
+"""
+
 SEARCH_WITH_PAGERANK_SQL = f"""
 with l as ({LATEST_REVISION_SQL}),
 p as (select article_id, term from (
@@ -257,9 +275,27 @@ def tfidf_all_scores(spark: SparkSession, folder: str) -> DataFrame:
     return s.scores(s.term_frequency(s.postings(a)), s.corpus_size(a))
 
 
+def title_index(spark: SparkSession, folder: str) -> TermIndex:
+    """The stored index of all rows of the dump by title. It is built when the dump has none in its present state."""
+    index = TermIndex(spark, job_path(spark, "tables", "title_index", source_state(spark, table_path(folder, "articles"))))
+    if not index.exists():
+        dump = articles(spark, folder)
+        index.build(s.term_frequency(s.postings(dump)), s.corpus_size(dump))
+    return index
+
+
+def article_index(spark: SparkSession, folder: str) -> TermIndex:
+    """The stored index of the newest revisions by article id, with word positions; built like ``title_index``."""
+    index = TermIndex(spark, job_path(spark, "tables", "article_index", source_state(spark, table_path(folder, "articles"))))
+    if not index.exists():
+        dump = articles(spark, folder)
+        index.build(s.word_positions(s.latest_revisions(dump)), distinct_articles(dump))
+    return index
+
+
 def tfidf_search(spark: SparkSession, folder: str, terms: tuple[str, ...] = DEFAULT_TERMS, k: int = 100) -> DataFrame:
     """Rank titles for each term and also write each term's ranking as ``title<TAB>score`` lines."""
-    result = s.search(articles(spark, folder), list(terms), k)
+    result = title_index(spark, folder).search(list(terms), k)
     table = VersionedTable(spark, job_path(spark, "tables", "tfidf_search", corpus_key(folder)))
     v = table.write(result)
     stored = table.read(v)
@@ -269,32 +305,48 @@ def tfidf_search(spark: SparkSession, folder: str, terms: tuple[str, ...] = DEFA
 
 def ranking_export(spark: SparkSession, folder: str, term: str = "cloud", k: int = 100) -> DataFrame:
     """Write one term's ranking as ``title<TAB>score`` lines, in rank order, to a single text file."""
-    ranking = materialize(s.search(articles(spark, folder), [term], k), "ranking")
+    ranking = materialize(title_index(spark, folder).search([term], k), "ranking")
     formats.write_ranking_text(ranking, job_path(spark, "exports", "ranking", corpus_key(folder)))
     return formats.ranking_lines(ranking)
 
 
 def article_latest_revision(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the dump into the table of newest revisions keyed by article id (newer revisions win)."""
-    key = source_key(spark, table_path(folder, "articles"))
-    return merge_dump(articles(spark, folder), job_path(spark, "tables", "latest_articles", key))
+    """Upsert the dump into the table of newest revisions keyed by article id (newer revisions win).
+
+    Files that were merged before are not read again. If one of them is gone or changed, the table starts anew.
+    """
+    path = job_path(spark, "tables", "latest_articles", corpus_key(folder))
+    files, merged = data_files(spark, table_path(folder, "articles")), merged_parts(spark, path)
+    grown = merged <= files.keys()
+    parts = sorted(files.keys() - merged if grown else files)
+    if not parts:
+        return VersionedTable(spark, path).read()
+    return merge_dump(spark.read.parquet(*[files[f] for f in parts]), path, parts, anew=not grown)
+
+
+def merged_parts(spark: SparkSession, table_path: str) -> set[str]:
+    """Names of the parts that the newest version of a table of newest revisions was made of."""
+    version = VersionedTable(spark, table_path).latest_version()
+    return {r[0] for r in VersionedTable(spark, f"{table_path}_parts").read(version).collect()} if version else set()
 
 
-def merge_dump(dump: DataFrame, table_path: str) -> DataFrame:
+def merge_dump(dump: DataFrame, table_path: str, parts: list[str] | None = None, anew: bool = False) -> DataFrame:
     """Fold a dump into the stored table of newest revisions and return the table.
 
-    The checksums of all dumps merged so far are stored with the table, so merging one again changes nothing.
+    ``parts`` names what the dump consists of, by default its checksum. The names of all merged parts are kept in a small
+    table of the same version, so merging a dump again changes nothing. With ``anew`` the stored rows are left out.
     """
     spark = dump.sparkSession
     table = VersionedTable(spark, table_path)
-    checksum = _checksum(dump.select("article_id", "title", "revised_at", "body"))
-    stored = table.read() if table.exists() else None
-    merged = stored.select("merged").first() if stored is not None else None
-    if merged and checksum in merged[0]:
-        return stored.drop("merged")
-    done = [*(merged[0] if merged else []), checksum]
-    rows = s.upsert_revisions(stored, dump).withColumn("merged", F.array(*map(F.lit, done)))
-    return table.read(table.write(rows.repartitionByRange("article_id").sortWithinPartitions("article_id"))).drop("merged")
+    parts = parts or [_checksum(dump.select("article_id", "title", "revised_at", "body"))]
+    merged = set() if anew else merged_parts(spark, table_path)
+    if merged.issuperset(parts):
+        return table.read()
+    rows = s.upsert_revisions(table.read() if merged else None, dump)
+    # The names go first: they count only once the table has a version of the same number.
+    names = spark.createDataFrame([(p,) for p in sorted(merged.union(parts))], "part string").coalesce(1)
+    version = VersionedTable(spark, f"{table_path}_parts").write(names)
+    return table.read(table.write(rows.repartitionByRange("article_id").sortWithinPartitions("article_id"), version))
 
 
 def _checksum(rows: DataFrame) -> str:
@@ -304,19 +356,11 @@ def _checksum(rows: DataFrame) -> str:
     return f"{n}-{mixed or 0}-{total or 0}"
 
 
-def search_latest(latest: DataFrame, terms: list[str] | DataFrame | None, k: int = 100, n: int | None = None) -> DataFrame:
-    """TF-IDF search over newest revisions with the article id as the document; N = distinct article ids."""
-    n = latest.count() if n is None else n
-    ranked = s.search(latest, terms, k, doc="article_id", n_docs=n)
-    return ranked.select("term", "rank", F.col("doc").alias("article_id"), "tf", "df", "score")
-
-
 def tfidf_search_latest(spark: SparkSession, folder: str, terms: tuple[str, ...] = DEFAULT_TERMS,
                         k: int = 100) -> DataFrame:
     """TF-IDF search over the newest revision per article, with the article id as the document."""
-    latest = s.latest_revisions(articles(spark, folder))
-    return search_latest(latest, list(terms), k, distinct_articles(articles(spark, folder))).select(
-        "term", "rank", "article_id", "tf", "score")
+    found = article_index(spark, folder).search(list(terms), k)
+    return found.select("term", "rank", F.col("doc").alias("article_id"), "tf", "score")
 
 
 def distinct_articles(dump: DataFrame) -> int:
@@ -328,15 +372,21 @@ def search_logged_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     """Search every distinct word typed into the autocomplete box; top ``k`` titles per word."""
     q = ac.normalize_requests(read(spark, folder, "suggest_requests"), keep=[])
     words = q.select(F.explode(F.split("query", r"\s+")).alias("term")).where(F.col("term") != "").distinct()
-    result = s.search(articles(spark, folder), words, k)
-    return result.select("term", "rank", "doc", "tf", "score")
+    return title_index(spark, folder).search(words, k).select("term", "rank", "doc", "tf", "score")
 
 
 def search_session_queries(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Search every full query that a session ended on; the ``k`` best articles that hold all of its words."""
-    dump = articles(spark, folder)
+    index = article_index(spark, folder)
     queries = ac.final_queries(read(spark, folder, "suggest_requests"))
-    return s.search_all_words(s.latest_revisions(dump), queries, k, distinct_articles(dump))
+    return s.search_all_words(index.postings(), index.document_frequency(), queries, k)
+
+
+def article_phrase_search(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Search every full query that a session ended on as a phrase; the ``k`` articles of highest PageRank that hold it."""
+    index = article_index(spark, folder)
+    queries = ac.final_queries(read(spark, folder, "suggest_requests"))
+    return s.search_phrases(index.postings(), index.document_frequency(), stored_ranks(spark, folder), queries, k)
 
 
 def article_link_graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,6 +468,12 @@ def all_node_ranks(spark: SparkSession, folder: str, iterations: int = 10) -> Da
     return ranks
 
 
+def stored_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """All-node PageRank from a stored table. It is computed when the links have none in their present state."""
+    table = VersionedTable(spark, job_path(spark, "tables", "page_ranks", source_state(spark, table_path(folder, "arcs"))))
+    return table.read(None if table.exists() else table.write(all_node_ranks(spark, folder)))
+
+
 def pagerank_dangling(spark: SparkSession, folder: str) -> DataFrame:
     """Ten rounds of all-node PageRank with the dangling rank shared; resumable."""
     return all_node_ranks(spark, folder)
@@ -432,7 +488,7 @@ def pagerank_converged(spark: SparkSession, folder: str, max_rounds: int = 100,
 
 def top_pages(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The 100 most important articles by all-node PageRank, with their latest titles."""
-    return g.top_pages(all_node_ranks(spark, folder), articles(spark, folder), k)
+    return g.top_pages(stored_ranks(spark, folder), articles(spark, folder), k)
 
 
 def pagerank_top_by_language(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
@@ -443,7 +499,7 @@ def pagerank_top_by_language(spark: SparkSession, folder: str, k: int = 100) ->
     """
     languages = read(spark, folder, "article_languages").select(
         F.col("article_id").alias("id"), F.lower(strip_controls("language")).alias("language"))
-    pages = all_node_ranks(spark, folder).join(g.latest_titles(articles(spark, folder)), "id").join(languages, "id", "left")
+    pages = stored_ranks(spark, folder).join(g.latest_titles(articles(spark, folder)), "id").join(languages, "id", "left")
     order = Window.partitionBy("language").orderBy(F.round("pagerank", 6).desc(), "id")
     ranked = pages.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
     return ranked.select("language", "rank", "id", "pagerank", "title")
@@ -452,11 +508,11 @@ def pagerank_top_by_language(spark: SparkSession, folder: str, k: int = 100) ->
 def search_with_pagerank(spark: SparkSession, folder: str, terms: tuple[str, ...] = DEFAULT_TERMS,
                          k: int = 100) -> DataFrame:
     """Rank a term's articles by TF-IDF score times the article's all-node PageRank (nulls last)."""
-    latest = s.latest_revisions(articles(spark, folder))
-    n = distinct_articles(articles(spark, folder))
-    post = s.restrict_terms(s.postings(latest, doc="article_id"), list(terms))
-    scored = s.scores(s.term_frequency(post), n).withColumnRenamed("doc", "article_id")
-    ranks = all_node_ranks(spark, folder).withColumnRenamed("id", "article_id")
+    index = article_index(spark, folder)
+    score = F.col("tf") * F.log(F.col("n_docs").cast("double") / F.col("df"))
+    scored = index.postings(list(terms)).join(index.document_frequency(list(terms)), "term").select(
+        "term", F.col("doc").alias("article_id"), score.alias("score"))
+    ranks = stored_ranks(spark, folder).withColumnRenamed("id", "article_id")
     j = scored.join(ranks, "article_id", "left").withColumn("combined", F.col("score") * F.col("pagerank"))
     w = Window.partitionBy("term").orderBy(F.col("combined").desc_nulls_last(), F.col("article_id").asc())
     top = j.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

@@ -45,6 +45,19 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The data files of a table, a folder or a single file: what identifies each, and its path."""
+    fs, p = _fs(spark, path)
+    found = fs.listStatus(p) if fs.exists(p) else []
+    return {f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}": s.getPath().toString()
+            for s in found if s.getPath().getName()[0] not in "._"}
+
+
+def source_state(spark: SparkSession, path: str) -> str:
+    """Names what is derived from a table as it is now: another name as soon as a file is added, changed or removed."""
+    return hashlib.sha1(repr((path, sorted(data_files(spark, path)))).encode()).hexdigest()[:16]
+
+
 def source_key(spark: SparkSession, path: str) -> str:
     """Names a stored table by its path and its oldest file.
 
@@ -94,9 +107,15 @@ class VersionedTable:
     def committed_versions(self) -> list[int]:
         return sorted(v for v, names in self._folders().items() if self._committed_folder(names))
 
-    def latest_version(self) -> int | None:
-        done = self.committed_versions()
-        return done[-1] if done else None
+    def has(self, version: int) -> bool:
+        return self._committed_folder(self._folders().get(version, [])) is not None
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The newest committed version, or the newest one with a number below ``before``."""
+        for version, names in sorted(self._folders().items(), reverse=True):
+            if (before is None or version < before) and self._committed_folder(names):
+                return version
+        return None
 
     def exists(self) -> bool:
         return self.latest_version() is not None

@@ -45,6 +45,7 @@ CASES = [
     (models.query_completions, models.COMPLETIONS_SQL),
     (models.suggestion_replay_accuracy, models.REPLAY_ACCURACY_SQL),
     (articles.search_session_queries, articles.SEARCH_SESSION_QUERIES_SQL),
+    (articles.article_phrase_search, articles.PHRASE_SEARCH_SQL),
     (articles.article_link_graph, articles.ARTICLE_LINKS_SQL),
     (articles.markup_clean, articles.MARKUP_CLEAN_SQL),
     (articles.term_frequency, articles.TERM_FREQUENCY_SQL),
