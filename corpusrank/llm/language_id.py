@@ -87,7 +87,8 @@ class LanguageModel:
         def language(texts: pa.Array) -> pa.Array:
             return model.predict_batch(texts)
 
-        return language(text)
+        # Not given as deterministic, so that a filter on the language does not score every text once more.
+        return language.asNondeterministic()(text)
 
 
 def fit_pieces(pieces: Sequence[str], languages: Sequence[str], landmarks: int = 256, ridge: float = 1e-2) -> LanguageModel:
