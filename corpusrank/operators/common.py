@@ -28,6 +28,27 @@ def _has_shuffle(df: DataFrame) -> bool:
     return plan.nodeName() == "AdaptiveSparkPlan" or "Exchange" in plan.toString()
 
 
+BITS_PER_KEY = 16
+#: A larger filter, of more than about 50 MB in memory, is not sent to every task.
+LARGEST_FILTER_KEYS = 4_000_000
+
+
+def likely_among(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is among ``keys``, and about one in sixteen of the others, without a shuffle of ``rows``.
+
+    ``keys`` has one column, without repeats, of the same type; it is read twice. They become a Bloom filter with one hash,
+    in words of 64 bits that are broadcast. With more than ``LARGEST_FILTER_KEYS`` keys all rows pass.
+    """
+    n = keys.count()
+    if n > LARGEST_FILTER_KEYS:
+        return rows
+    place = lambda key: F.pmod(F.xxhash64(key), F.lit(max(n, 1) * BITS_PER_KEY))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("_place") % 64).cast("int"))
+    words = keys.select(place(keys.columns[0]).alias("_place")).groupBy(F.shiftright("_place", 6).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    hit = (F.shiftright(place(rows[column]), 6) == words["_word"]) & (F.getbit(words["_bits"], (place(rows[column]) % 64).cast("int")) == 1)
+    return rows.join(F.broadcast(words), hit, "left_semi")
+
+
 def latest_by(order: list[Column | str], value: list[str]) -> Column:
     """Aggregate expression: the struct of ``value`` columns from the row with the greatest ``order`` struct.
 

@@ -8,10 +8,14 @@ Stored tables are never rewritten in place: every merge or rebuild is a new comm
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusrank.operators.common import latest_by
+from corpusrank.session import materialize
+from corpusrank.sources.bucketed import BucketedTable
 from corpusrank.sources.tables import VersionedTable
 
 CELL_KEY = ["prefix", "word"]
@@ -45,6 +49,31 @@ def upsert(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def store_model(store: BucketedTable, model: DataFrame, version: int | None = None) -> int:
+    """Store a whole model in buckets of its prefixes."""
+    rows = model.select(*CELL_KEY, "probability", F.lit(None).cast("string").alias("merge"))
+    return store.replace(set(store.folders()), rows, version)
+
+
+def upsert_stored(store: BucketedTable, new: DataFrame, base: int | None = None) -> DataFrame:
+    """``upsert`` into a stored model: only the buckets that hold a prefix of ``new`` are written.
+
+    Each merged cell carries the name of its merge, which tells new cells from old ones in the result. ``base`` is the
+    version to merge into, by default the newest; it stays readable.
+    """
+    merge = uuid.uuid4().hex
+
+    def merged(old: DataFrame | None, cells: DataFrame) -> DataFrame:
+        both = upsert(cells.limit(0) if old is None else old, cells)
+        return both.select(*CELL_KEY, "probability", F.when(F.col("source") == "new", merge).alias("merge"))
+
+    version = store.update(materialize(new.select(*CELL_KEY, "probability"), "new_cells"), merged, base=base)
+    rows = store.read(version)
+    if rows is None:
+        return new.select(*CELL_KEY, "probability", F.lit("new").alias("source")).limit(0)
+    return rows.select(*CELL_KEY, "probability", F.when(F.col("merge") == merge, "new").otherwise("old").alias("source"))
+
+
 def diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Cell-by-cell comparison: ``prefix, word, old_probability, new_probability, change``.
 

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from corpusrank.operators import autocomplete as ac
 from corpusrank.operators import language_model as lm
 from corpusrank.operators import model_store as ms
-from corpusrank.plans.tables import corpus_key, read
-from corpusrank.session import job_path
+from corpusrank.operators.common import likely_among
+from corpusrank.plans.tables import corpus_key, read, table_path
+from corpusrank.session import job_path, materialize
 from corpusrank.sources import formats
-from corpusrank.sources.tables import VersionedTable
+from corpusrank.sources.bucketed import BucketedTable
+from corpusrank.sources.tables import VersionedTable, source_state
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
@@ -246,11 +248,15 @@ def stored_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the model of the count dump into the stored model, written as a new table (the old one stays)."""
-    merged = ms.upsert(stored_model(spark, folder), model_from_counts(spark, folder))
-    table = VersionedTable(spark, job_path(spark, "tables", "merged_model", corpus_key(folder)))
-    v = table.write(merged)
-    return table.read(v)
+    """Merge the model of the count dump into the stored model, written as a new version (the old one stays).
+
+    The stored model is first laid out in buckets of its prefixes, unless it already is in its present state.
+    """
+    key = source_state(spark, table_path(folder, "model_cells"))
+    store = BucketedTable(spark, job_path(spark, "tables", "model_store", key), "prefix")
+    if not store.versions.has(1):
+        ms.store_model(store, stored_model(spark, folder), version=1)
+    return ms.upsert_stored(store, model_from_counts(spark, folder), base=1)
 
 
 def model_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,9 +302,19 @@ def query_normalize(spark: SparkSession, folder: str) -> DataFrame:
     return ac.normalize_requests(requests_log(spark, folder))
 
 
+def _asked_model(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The distinct logged queries, and the current model of little more than their prefixes.
+
+    Cells that no query asks for are left out before the newest version of each is looked for, so that the shuffle grows
+    with the matches and not with the stored model.
+    """
+    queries = materialize(ac.distinct_queries(requests_log(spark, folder)), "asked_queries")
+    return ms.current_model(likely_among(stored_cells(spark, folder), "prefix", queries)), queries
+
+
 def prefix_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Exact-match lookup of the distinct logged queries in the current stored model."""
-    return ac.prefix_lookup(stored_model(spark, folder), ac.distinct_queries(requests_log(spark, folder)))
+    return ac.prefix_lookup(*_asked_model(spark, folder))
 
 
 def suggestion_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,7 +324,7 @@ def suggestion_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def autocomplete_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct logged query with its ordered suggestion list and its JSON."""
-    return ac.autocomplete(stored_model(spark, folder), ac.distinct_queries(requests_log(spark, folder)))
+    return ac.autocomplete(*_asked_model(spark, folder))
 
 
 def autocomplete_back_off(spark: SparkSession, folder: str) -> DataFrame:

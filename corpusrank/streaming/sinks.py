@@ -18,6 +18,33 @@ from pyspark.sql import functions as F
 from corpusrank.sources.tables import VersionedTable
 
 
+class SummedLog:
+    """A table of sums, kept as a log of signed changes: each batch adds its own, and readers add them up.
+
+    Every ``snapshot_every`` versions the sums so far are written as one, so that readers scan that and what came after.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], value: str, snapshot_every: int = 20):
+        self.spark, self.key, self.value, self.snapshot_every = spark, list(key), value, snapshot_every
+        self.changes, self.snapshots = VersionedTable(spark, f"{path}/changes"), VersionedTable(spark, f"{path}/snapshots")
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(F.sum(self.value).alias(self.value)).where(F.col(self.value) != 0)
+
+    def write_batch(self, changes: DataFrame, version: int) -> None:
+        """Add a batch's changes. Writing a version again changes nothing."""
+        self.changes.write(self._summed(changes), version)
+        if version % self.snapshot_every == 0:
+            self.snapshots.write(self.current(), version)
+
+    def current(self) -> DataFrame:
+        """The sums that are not zero."""
+        base = self.snapshots.latest_version() or 0
+        paths = [self.snapshots.version_path(base)] if base else []
+        paths += [self.changes.version_path(v) for v in self.changes.committed_versions() if v > base]
+        return self._summed(self.spark.read.parquet(*paths))
+
+
 class UpdateLog:
     def __init__(self, spark: SparkSession, path: str, key: list[str], snapshot_every: int = 20):
         self.spark = spark
