@@ -35,6 +35,9 @@ ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "advertising", "banner",
                "contentinfo", "cookie", "cookies", "discussion", "disqus", "footer", "header", "login", "masthead", "menu", "modal", "nav",
                "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share", "sharing",
                "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Words that say nothing about a part's kind when they stand beside one of those, as in ``site-header`` or ``comments-link``.
+PLACE_WORDS = {"area", "bar", "block", "bottom", "box", "container", "content", "inner", "item", "items", "left", "link", "links", "list", "main",
+               "outer", "page", "pages", "panel", "post", "posts", "primary", "right", "row", "secondary", "section", "site", "top", "wrap", "wrapper"}
 #: Elements that run on in the line; all others begin a new block.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -46,8 +49,11 @@ LEAST_PAGES = 3
 def _aside(name: str, tag: str) -> bool:
     if name in ASIDE:
         return True
-    words = {w for found in LABELS.findall(tag) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())}
-    return bool(words & ASIDE_WORDS) and name not in ("body", "html", "article", "main")
+    if name in ("body", "html", "article", "main"):
+        return False
+    # A name counts as a whole: a page "with-sidebar" is no sidebar, nor is a section on "search-algorithms" a search box.
+    names = [re.findall("[a-z]+", n) for found in LABELS.findall(tag) for n in "".join(found).lower().split()]
+    return any(ASIDE_WORDS.intersection(n) and (ASIDE_WORDS | PLACE_WORDS).issuperset(n) for n in names)
 
 
 def blocks(html: str) -> Iterator[tuple[str, str, bool]]:
@@ -162,14 +168,14 @@ def on_all_pages(wrapper: list[list], stream: list[list]) -> list[list]:
 def main_text(html: str | None, template: frozenset[tuple[str, str]] = frozenset()) -> str:
     """Text of the page's article, one block a line.
 
-    Pages with an ``article`` or ``main`` element are cut to it; from others, slots that belong to the host's
-    ``template`` are left out. A null or empty page has no text.
+    Pages with an ``article`` or ``main`` element are cut to it, to ``main`` if its articles hold less than half of its
+    text, as teasers do; from others, slots that belong to the host's ``template`` are left out. A null or empty page has
+    no text.
     """
     found = [(path, text) for path, text, aside in blocks(html or "") if not aside]
-    for element in MAIN:
-        inner = [t for p, t in found if element in p.split("/")]
-        if inner:
-            return "\n".join(inner)
+    article, main = ([t for p, t in found if element in p.split("/")] for element in MAIN)
+    if article or main:
+        return "\n".join(article if 2 * sum(map(len, article)) >= sum(map(len, main)) else main)
     return "\n".join(t for p, t in found if (p, t) not in template)
 
 

@@ -28,7 +28,8 @@ END_OF_DOCUMENT = 1
 K1, B = 1.2, 0.75
 COMMON_TOKENS = 1024
 CACHED_WORDS = 300_000
-SEQUENCES_PER_SHARD = 1 << 32
+#: Room for sequence ids: 2 million partitions of 65,536 shards.
+SEQUENCES_PER_SHARD = 1 << 26
 SHARDS_PER_TASK = 4
 TELLING_TOKENS = 4
 

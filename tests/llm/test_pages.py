@@ -47,6 +47,17 @@ def test_text_goes_on_after_a_marked_element_in_the_line():
     assert html_text.main_text(page) == "One two three.\nFour\nFive"
 
 
+def test_names_that_only_mention_an_aside_keep_their_text():
+    page = """<div class="layout with-sidebar"><div class="site has-nav"><article><p>One</p><section id="search-algorithms">Two</section>
+    <p class="notice-of-copyright">Three</p><div class="site-search top">Find</div><div class="main ad">Buy</div></article></div></div>"""
+    assert html_text.main_text(page) == "One\nTwo\nThree"
+
+
+def test_a_teaser_does_not_replace_the_page():
+    page = "<main><p>The page's own long text, in several words.</p><article>Read on</article></main>"
+    assert html_text.main_text(page) == "The page's own long text, in several words.\nRead on"
+
+
 def test_alignment_makes_slots_optional_or_variable():
     streams = [[["h", "Title", 1], ["p", t, 1], *extra] for t, extra in (("a", []), ("b", [["x", "ad", 1]]), ("c", []))]
     assert html_text.infer_wrapper(streams) == [["h", "Title", 3], ["p", None, 3], ["x", "ad", 1]]
