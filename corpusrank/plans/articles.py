@@ -13,6 +13,7 @@ from corpusrank.functions.text import markup_clean as clean_expr, strip_controls
 from corpusrank.operators import autocomplete as ac
 from corpusrank.operators import graph as g
 from corpusrank.operators import search as s
+from corpusrank.operators.rank_updates import StoredRanks
 from corpusrank.operators.term_index import TermIndex
 from corpusrank.plans.tables import corpus_key, read, table_path
 from corpusrank.session import job_path, materialize
@@ -486,6 +487,12 @@ def pagerank_converged(spark: SparkSession, folder: str, max_rounds: int = 100,
     return ranks.withColumn("rounds", F.lit(rounds).cast("int"))
 
 
+def pagerank_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """All-node PageRank within 1e-4 of its limit, kept as a table: a later run spreads only what changed in the links."""
+    stored = StoredRanks(spark, job_path(spark, "tables", "link_ranks", corpus_key(folder)))
+    return stored.refresh(edges(spark, folder))[0]
+
+
 def top_pages(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The 100 most important articles by all-node PageRank, with their latest titles."""
     return g.top_pages(stored_ranks(spark, folder), articles(spark, folder), k)
