@@ -35,6 +35,19 @@ def current_cells(versions: DataFrame) -> DataFrame:
                       "versions")
 
 
+def readable_versions(versions: DataFrame, keep_days: int) -> DataFrame:
+    """The cell versions that some reader of the last ``keep_days`` days needs: ``prefix, word, probability, written_at``.
+
+    The days end with the newest version of all. A cell keeps every version written since they began, and the one that was
+    current at that moment, however old. Of versions written at the same time only the current one, with the larger
+    probability, stays. Cleaning the result again changes nothing.
+    """
+    begin = versions.agg(F.max("written_at") - F.make_dt_interval(F.lit(keep_days))).scalar()
+    dated = versions.withColumn("_since", F.when(F.col("written_at") > begin, F.col("written_at")))
+    kept = dated.groupBy(*CELL_KEY, "_since").agg(F.max(F.struct("written_at", "probability")).alias("_v"))
+    return kept.select(*CELL_KEY, "_v.probability", "_v.written_at")
+
+
 def current_model(versions: DataFrame) -> DataFrame:
     """Current cells as a plain model: ``prefix, word, probability``."""
     return current_cells(versions).select(*CELL_KEY, "probability")

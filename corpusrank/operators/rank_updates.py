@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusrank.operators import graph as g
-from corpusrank.session import fresh_path, materialize
+from corpusrank.session import materialize, temporary_path
 from corpusrank.sources.tables import VersionedTable
 
 
@@ -46,7 +46,7 @@ def spread_residuals(state: DataFrame, edges: DataFrame, limit: float, damping:
     Each round is written to shared storage, which cuts the lineage.
     """
     spark = edges.sparkSession
-    rounds = VersionedTable(spark, fresh_path(spark, "runs", "rank_updates"))
+    rounds = VersionedTable(spark, temporary_path(spark, "runs", "rank_updates"))
     due = F.abs("residual") > limit
     table, used, links = None, 0, F.lit(0)
     while True:

@@ -16,7 +16,7 @@ from corpusrank.operators import search as s
 from corpusrank.operators.rank_updates import StoredRanks
 from corpusrank.operators.term_index import TermIndex
 from corpusrank.plans.tables import corpus_key, read, table_path
-from corpusrank.session import job_path, materialize
+from corpusrank.session import job_path, materialize, temporary_stages
 from corpusrank.sources import formats
 from corpusrank.sources.tables import VersionedTable, data_files, source_state
 
@@ -472,7 +472,10 @@ def all_node_ranks(spark: SparkSession, folder: str, iterations: int = 10) -> Da
 def stored_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """All-node PageRank from a stored table. It is computed when the links have none in their present state."""
     table = VersionedTable(spark, job_path(spark, "tables", "page_ranks", source_state(spark, table_path(folder, "arcs"))))
-    return table.read(None if table.exists() else table.write(all_node_ranks(spark, folder)))
+    if not table.exists():
+        with temporary_stages(spark):
+            table.write(all_node_ranks(spark, folder))
+    return table.read()
 
 
 def pagerank_dangling(spark: SparkSession, folder: str) -> DataFrame:
@@ -490,7 +493,8 @@ def pagerank_converged(spark: SparkSession, folder: str, max_rounds: int = 100,
 def pagerank_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """All-node PageRank within 1e-4 of its limit, kept as a table: a later run spreads only what changed in the links."""
     stored = StoredRanks(spark, job_path(spark, "tables", "link_ranks", corpus_key(folder)))
-    return stored.refresh(edges(spark, folder))[0]
+    with temporary_stages(spark):
+        return stored.refresh(edges(spark, folder))[0]
 
 
 def top_pages(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:

@@ -16,7 +16,7 @@ from corpusrank.operators import language_model as lm
 from corpusrank.operators import ngrams, search, sketches
 from corpusrank.operators.common import spread
 from corpusrank.plans.tables import corpus_key, read, table_path
-from corpusrank.session import job_path, materialize
+from corpusrank.session import job_path, materialize, temporary_stages
 from corpusrank.sources import formats
 from corpusrank.sources.tables import VersionedTable, source_key
 
@@ -350,10 +350,10 @@ def language_model_build(spark: SparkSession, folder: str, threshold: int = 2, t
 
     N-grams count if they occur more than ``threshold`` times; each prefix keeps its ``top_n`` next words.
     """
-    model = lm.model_from_lines(book_lines(spark, folder), threshold=threshold, top_n=top_n)
     from corpusrank.operators.model_store import write_model
     path = job_path(spark, "tables", "language_model", corpus_key(folder))
-    v = write_model(model, path)
+    with temporary_stages(spark):
+        v = write_model(lm.model_from_lines(book_lines(spark, folder), threshold=threshold, top_n=top_n), path)
     return VersionedTable(spark, path).read(v)
 
 

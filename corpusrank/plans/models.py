@@ -15,7 +15,7 @@ from corpusrank.operators import language_model as lm
 from corpusrank.operators import model_store as ms
 from corpusrank.operators.common import likely_among
 from corpusrank.plans.tables import corpus_key, read, table_path
-from corpusrank.session import job_path, materialize
+from corpusrank.session import job_path, materialize, temporary_stages
 from corpusrank.sources import formats
 from corpusrank.sources.bucketed import BucketedTable
 from corpusrank.sources.tables import VersionedTable, source_state
@@ -78,6 +78,13 @@ select prefix, word, arg_max(probability, (written_at, probability)) as probabil
 from model_cells group by prefix, word
 """
 
+READABLE_VERSIONS_SQL = """
+with c as (select max(written_at) - interval 30 day as cutoff from model_cells),
+v as (select prefix, word, written_at, max(probability) as probability from model_cells group by all),
+n as (select *, lead(written_at) over (partition by prefix, word order by written_at) as replaced_at from v)
+select prefix, word, probability, written_at from n, c where replaced_at is null or replaced_at > cutoff
+"""
+
 CURRENT_MODEL_SQL = f"select prefix, word, probability from ({CURRENT_CELLS_SQL})"
 
 UPSERT_SQL = f"""
@@ -233,7 +240,8 @@ def language_model_heap_variant(spark: SparkSession, folder: str) -> DataFrame:
 def model_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the served model wholesale with the model of the count dump, range-partitioned and sorted."""
     path = job_path(spark, "tables", "served_model", corpus_key(folder))
-    v = ms.bulk_load(model_from_counts(spark, folder).select("prefix", "word", "probability"), path)
+    with temporary_stages(spark):
+        v = ms.bulk_load(model_from_counts(spark, folder).select("prefix", "word", "probability"), path)
     return VersionedTable(spark, path).read(v)
 
 
@@ -269,6 +277,16 @@ def model_current_cells(spark: SparkSession, folder: str) -> DataFrame:
     return ms.current_cells(stored_cells(spark, folder))
 
 
+def model_version_cleanup(spark: SparkSession, folder: str, keep_days: int = 30) -> DataFrame:
+    """Store the model without the cell versions that no state of its last ``keep_days`` days needs.
+
+    The kept versions become the stored model as a whole, by one new version of its table. The input is left as it is.
+    """
+    table = VersionedTable(spark, job_path(spark, "tables", "model_history", corpus_key(folder)))
+    kept = ms.readable_versions(stored_cells(spark, folder), keep_days)
+    return table.read(table.write(kept.repartitionByRange(*ms.CELL_KEY).sortWithinPartitions(*ms.CELL_KEY, "written_at")))
+
+
 def model_rows_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Each prefix's current predictions gathered into one map, as a key-value store serves them."""
     return ms.rows_wide(stored_model(spark, folder))

@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -44,6 +48,32 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return job_path(spark, *parts, uuid.uuid4().hex)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables written within the block once it ends, also if it fails.
+
+    For jobs that store their result: nothing that is read after the block may depend on those tables. Only folders from
+    ``temporary_path`` go, each of which was new and named at random in this block.
+    """
+    token = _TEMPORARY.set([])
+    try:
+        yield
+    finally:
+        made = _TEMPORARY.get()
+        _TEMPORARY.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def temporary_path(spark: SparkSession, *parts: str) -> str:
+    """A fresh path for data that is of no use after the job: deleted with the ``temporary_stages`` around it, if any."""
+    path, made = fresh_path(spark, *parts), _TEMPORARY.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     storage_root(spark)
@@ -56,6 +86,6 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     lineage durably: unlike a cached or locally checkpointed result, the files survive executor loss.
     """
     spark = df.sparkSession
-    path = fresh_path(spark, "stages", name)
+    path = temporary_path(spark, "stages", name)
     df.write.parquet(path)
     return spark.read.parquet(path)

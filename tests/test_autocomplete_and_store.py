@@ -99,3 +99,29 @@ def test_request_log_reports(spark):
     assert q["api"][0] == 3 and q[None] == (1, 0.0)
     ss = {x.session_id: (x.requests, x.final_query) for x in ac.session_summary(r).collect()}
     assert ss == {10: (2, "zzzz"), 11: (2, "zzzz"), 12: (1, "ab")}
+
+
+def test_old_cell_versions_go_but_every_recent_state_stays(spark):
+    import datetime as dt
+    day = lambda n: dt.datetime(2026, 3, 1) + dt.timedelta(days=n)
+    rows = [("a", "b", 0.1, day(0)), ("a", "b", 0.2, day(5)), ("a", "b", 0.3, day(20)), ("a", "b", 0.1, day(20)), ("a", "b", 0.4, day(40)),
+            ("a", "b", 0.4, day(40)), ("old", "cell", 0.5, day(-400)), ("at", "start", 0.6, day(9)), ("at", "start", 0.7, day(10))]
+    versions = spark.createDataFrame(rows, "prefix string, word string, probability double, written_at timestamp")
+    kept = ms.readable_versions(versions, 30)
+    found = {tuple(r) for r in kept.collect()}
+    assert kept.count() == len(found) and found == {rows[i] for i in (1, 2, 4, 6, 8)}
+    assert {tuple(r) for r in ms.readable_versions(kept, 30).collect()} == found
+    assert ms.readable_versions(versions.limit(0), 30).count() == 0
+
+
+def test_intermediate_tables_go_after_the_job(spark):
+    from corpusrank.session import materialize, temporary_stages
+    from corpusrank.sources.tables import path_exists
+    folder = lambda df: df.inputFiles()[0].rsplit("/", 1)[0]
+    before = materialize(spark.range(5))
+    with temporary_stages(spark):
+        outer = folder(materialize(spark.range(5)))
+        with temporary_stages(spark):
+            inner = folder(materialize(spark.range(5)))
+        assert path_exists(spark, outer) and not path_exists(spark, inner)
+    assert not path_exists(spark, outer) and before.count() == 5

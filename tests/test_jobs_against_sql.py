@@ -36,6 +36,7 @@ CASES = [
     (models.model_upsert, models.UPSERT_SQL),
     (models.model_diff, models.DIFF_SQL),
     (models.model_current_cells, models.CURRENT_CELLS_SQL),
+    (models.model_version_cleanup, models.READABLE_VERSIONS_SQL),
     (models.model_rows_wide, models.ROWS_WIDE_SQL),
     (models.query_normalize, models.QUERY_NORMALIZE_SQL),
     (models.suggestion_order, models.SUGGESTION_ORDER_SQL),
