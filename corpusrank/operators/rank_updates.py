@@ -79,7 +79,7 @@ class StoredRanks:
         self._links = VersionedTable(spark, f"{path}/links")
         self._weights = VersionedTable(spark, f"{path}/weights")
 
-    def refresh(self, edges: DataFrame, accuracy: float = 5e-5, damping: float = g.DAMPING) -> tuple[DataFrame, int]:
+    def refresh(self, edges: DataFrame, accuracy: float = 1e-3, damping: float = g.DAMPING) -> tuple[DataFrame, int]:
         """Bring the ranks up to the distinct links ``edges``. Returns ``id, pagerank`` and the number of links used.
 
         The first call starts from nothing. Each weight is exact to ``accuracy``, as a part of it. Weights are stored last: a

@@ -491,7 +491,7 @@ def pagerank_converged(spark: SparkSession, folder: str, max_rounds: int = 100,
 
 
 def pagerank_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """All-node PageRank within 1e-4 of its limit, kept as a table: a later run spreads only what changed in the links."""
+    """All-node PageRank within 0.2% of its limit, kept as a table: a later run spreads only what changed in the links."""
     stored = StoredRanks(spark, job_path(spark, "tables", "link_ranks", corpus_key(folder)))
     with temporary_stages(spark):
         return stored.refresh(edges(spark, folder))[0]
