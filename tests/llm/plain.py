@@ -45,6 +45,39 @@ def quality_counts(text):
     return (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(repeated))
 
 
+def class_shares(text):
+    """Numbers of a-z, A-Z, 0-9, white space, characters beyond ASCII, and all others."""
+    kind = lambda c: (0 if "a" <= c <= "z" else 1 if "A" <= c <= "Z" else 2 if "0" <= c <= "9" else 3 if c in " \t\n\v\f\r" else 4 if c > "\x7f" else 5)
+    found = Counter(map(kind, text or ""))
+    return [found[k] for k in range(6)]
+
+
+def js_distance(counts, shares):
+    found = [n / max(sum(counts), 1) for n in counts]
+    part = lambda a, b: a * math.log2(2 * a / (a + b)) if a > 0 else 0
+    return math.sqrt(max(0, sum(part(p, q) + part(q, p) for p, q in zip(found, shares)) / 2))
+
+
+def divergences(rows, common=12):
+    """Distance of each text to its nearest language, for rows ``(text, lang)``."""
+    words = lambda t: re.findall(r"[^\x20\x09-\x0D]+", t or "")
+    references = []
+    for lang in sorted({lang for _, lang in rows if lang}):
+        own = [t for t, x in rows if x == lang]
+        classes = [sum(c) for c in zip(*map(class_shares, own))]
+        counts = Counter(w for t in own for w in words(t))
+        if counts:
+            top = sorted(counts, key=lambda w: (-counts[w], w))[:common]
+            shares = [counts[w] / counts.total() for w in top]
+            references.append(([c / max(sum(classes), 1) for c in classes], top, [*shares, max(0, 1 - sum(shares))]))
+    found = []
+    for text, _ in rows:
+        have = Counter(words(text))
+        found.append(min((js_distance(class_shares(text), classes) + js_distance(
+            [*(have[w] for w in top), have.total() - sum(have[w] for w in top)], shares)) / 2 for classes, top, shares in references))
+    return found
+
+
 def fingerprint(text, k=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
     if not words:

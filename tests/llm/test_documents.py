@@ -152,6 +152,22 @@ def test_texts_without_letters_have_no_language(docs):
     assert found[0] == found[1] == found[2] == "und" and found[4] != "und"
 
 
+def test_quality_verdicts(spark):
+    usual = {"en": "the mill of the town and its old wheel stand by the river ", "fr": "le moulin de la ville est près de la rivière où "}
+    rows = [(" ".join(usual[k] + f"{i} {j}" for j in range(12)), k) for i, k in enumerate(["en", "fr"] * 5)]
+    rows += [(" ".join(f"#{i * 7919 % 1009}$ %%|{i}" for i in range(60)), None), *((t, ["en", "fr", None][i % 3]) for i, t in enumerate(plain.ODD_TEXTS))]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    found = quality_rules.judge_quality(docs, quality_rules.language_references(docs)).orderBy("doc_id").collect()
+    verdicts = set()
+    for row, (text, _), distance in zip(found, rows, plain.divergences(rows), strict=True):
+        n_words, *_, repeated = plain.quality_counts(text)
+        failed = n_words < 10 or 100 * repeated > 20 * n_words
+        assert abs(row.divergence - distance) < 1e-6
+        assert (row.base_failed, row.kept) == (failed, not failed and (n_words < 50 or distance <= 0.25))
+        verdicts.add((row.base_failed, row.kept))
+    assert verdicts == {(True, False), (False, True), (False, False)}
+
+
 def test_quality_on_held_out_labels(spark, data_dir):
     found = jobs.document_quality(spark, f"{data_dir}/sf0.01").where("held_out")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
