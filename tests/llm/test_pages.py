@@ -1,5 +1,8 @@
 """Page operators on made-up pages."""
 
+import random
+import re
+
 from corpusrank.llm import html_text, url_filter
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p>";</script></head><body>
@@ -75,3 +78,27 @@ def test_site_rules(spark):
         ("org/", "allow"), ("example.org/es/", "block"), ("org/", "allow"), ("com/fr/", "allow"), ("com/de/", "block"),
         (None, "allow"), (None, "block"), (None, "allow"), ("org/", "allow")]
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def plain_verdict(url, rules):
+    """Host, path, rule and verdict by trying every rule."""
+    rest = url.split("://", 1)[1] if url and "://" in url else ""
+    host = re.split("[/?#]", rest)[0]
+    path, host = re.split("[?#]", rest[len(host):])[0], re.sub("[A-Z]", lambda c: c[0].lower(), host)
+    fits = [(-len(rule), rule, action) for rule, action in rules
+            if f".{host}".endswith("." + rule[:rule.index("/")]) and path.startswith(rule[rule.index("/"):])]
+    return (host, path, *(min(fits)[1:] if fits else (None, "allow")))
+
+
+def test_site_rules_against_trying_each(spark):
+    draw = random.Random(9)
+    name = lambda: draw.choice(["a", "b", "ab", "a-b", "org", "B"])
+    host = lambda: ".".join(name() for _ in range(draw.randint(1, 3)))
+    path = lambda: "".join("/" + draw.choice(["a", "ab", "b.c", "", "é", "a_b"]) for _ in range(draw.randint(0, 3)))
+    rules = sorted({(f"{host().lower()}{path() or '/'}", "block") for _ in range(60)})
+    rules = [(rule, draw.choice(["allow", "block"])) for rule, _ in rules]
+    urls = [f"{draw.choice(['http', 'HTTPS'])}://{host()}{path()}{draw.choice(['', '?q=/a/b', '#/a', '?u=x://a.org/b'])}" for _ in range(400)]
+    urls += [None, "", "a.org/b", "://", "://a", "http:///a/b", "http://a.org:80/a"]
+    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), url_filter.site_rules(spark, rules))
+    assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in found.collect()} == {i: plain_verdict(u, rules) for i, u in enumerate(urls)}
+    assert found.where("rule is not null").count() > 50
