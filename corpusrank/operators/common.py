@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +53,31 @@ def likely_among(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(words), hit, "left_semi")
 
 
+#: 64-bit words of a ``membership`` filter at most, a power of two: 8 MB.
+LARGEST_MEMBERSHIP_WORDS = 1 << 20
+
+
+def membership(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test whether a 64-bit hash is among ``keys``, which has one column of such hashes.
+
+    The test is an expression to use anywhere in a plan. It is always true for the keys and seldom for others: for one in
+    eight at most while the filter has room, that is up to eight million keys, and for more and more beyond. The bits are
+    put together here, as at most ``LARGEST_MEMBERSHIP_WORDS`` numbers, and reach the tasks as one array.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("_key") % 64).cast("int"))
+    place = F.pmod(F.col(keys.columns[0]), F.lit(LARGEST_MEMBERSHIP_WORDS * 64)).alias("_key")
+    found = keys.select(place).groupBy(F.shiftright("_key", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(LARGEST_MEMBERSHIP_WORDS, np.int64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+    # Few keys need fewer bits. A place modulo half the size is the same place in either half.
+    while len(bits) > 1 and np.bitwise_count(bits.view(np.uint64)).sum() * 16 < len(bits) * 64:
+        bits = bits[:len(bits) // 2] | bits[len(bits) // 2:]
+    row = pa.table({"bits": pa.ListArray.from_arrays(pa.array([0, len(bits)], pa.int32()), pa.array(bits))})
+    stored = keys.sparkSession.createDataFrame(row).scalar()
+    place = lambda key: F.pmod(key, F.lit(len(bits) * 64))
+    return lambda key: F.getbit(F.get(stored, F.shiftright(place(key), 6).cast("int")), (place(key) % 64).cast("int")) == 1
+
+
 def latest_by(order: list[Column | str], value: list[str]) -> Column:
     """Aggregate expression: the struct of ``value`` columns from the row with the greatest ``order`` struct.
 

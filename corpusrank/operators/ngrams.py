@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusrank.functions.text import ascii_tokens
-from corpusrank.operators.common import spread
+from corpusrank.operators.common import membership, spread
+from corpusrank.session import materialize
 
 
 def _window_struct(tokens: Column, max_n: int) -> Column:
@@ -23,10 +24,10 @@ def _window_struct(tokens: Column, max_n: int) -> Column:
     return F.arrays_zip(*shifted).cast(f"array<struct<{fields}>>")
 
 
-def _ngram_rows(max_n: int) -> Column:
+def _ngram_rows(max_n: int, min_n: int = 1) -> Column:
     """Per zipped position, one struct (n, ngram) per order; null where the n-gram runs past the line end."""
     entries = []
-    for n in range(1, max_n + 1):
+    for n in range(min_n, max_n + 1):
         words = [F.col(f"_w.w{k}") for k in range(n)]
         entries.append(
             F.when(F.col(f"_w.w{n - 1}").isNotNull(), F.struct(F.lit(n).alias("n"), F.concat_ws(" ", *words).alias("ngram")))
@@ -75,6 +76,32 @@ def prune_counts(counts: DataFrame, threshold: int = 2) -> DataFrame:
     return counts.where(F.col("cnt") > threshold)
 
 
+def frequent_ngram_counts(lines: DataFrame, line: str = "line", threshold: int = 2, max_n: int = 5,
+                          group: list[str] | None = None) -> DataFrame:
+    """The n-grams that occur more than ``threshold`` times: the same rows as pruning ``ngram_counts_of_lines``.
+
+    No n-gram is more frequent than a pair of neighbouring words in it. So words and pairs are counted first, and
+    longer n-grams only where all of their pairs are frequent. Most long n-grams are rare and then never reach the
+    shuffle. The lines are read twice.
+    """
+    group = list(group or [])
+    tokens = spread(lines).select(*group, ascii_tokens(line).alias("tokens"))
+    short = materialize(prune_counts(count_ngrams(expand_tokens(tokens, max_n=min(max_n, 2), keep=group), group), threshold), "frequent_pairs")
+    if max_n < 3:
+        return short
+    first, second = F.substring_index("ngram", " ", 1), F.substring_index("ngram", " ", -1)
+    frequent = membership(short.where(F.col("n") == 2).select(F.xxhash64(*group, first, second)))
+    windows = tokens.select(*group, F.explode(_window_struct(F.col("tokens"), max_n)).alias("_w")).where(F.col("_w.w2").isNotNull())
+    pairs = F.lit(max_n - 1)
+    for k in reversed(range(max_n - 1)):
+        word, following = F.col(f"_w.w{k}"), F.col(f"_w.w{k + 1}")
+        pairs = F.when(following.isNotNull() & frequent(F.xxhash64(*group, word, following)), pairs).otherwise(k)
+    longest = windows.select(*group, F.slice(_ngram_rows(max_n, 3), F.lit(1), F.greatest(pairs - 1, F.lit(0))).alias("_all"))
+    rows = longest.select(*group, F.explode("_all").alias("_g"))
+    longer = count_ngrams(rows.select(*group, F.col("_g.n").alias("n"), F.col("_g.ngram").alias("ngram")), group)
+    return short.unionByName(prune_counts(longer, threshold))
+
+
 def occurrences_per_order(lines: DataFrame, line: str = "line", max_n: int = 5) -> DataFrame:
     """Exact occurrences per order without expanding: a line of L tokens has max(L - n + 1, 0) n-grams of order n."""
     sizes = lines.select(F.size(ascii_tokens(line)).alias("L"))

@@ -376,7 +376,7 @@ def language_model_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The next-word model of the shared documents, split into lines first."""
     docs = spread(read(spark, folder, "documents").select("text"))
     lines = docs.select(F.explode(split_lines("text")).alias("line"))
-    return lm.model_from_lines(lines)
+    return lm.model_from_lines(lines, by_level=True)
 
 
 def ngram_count_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
