@@ -1,21 +1,22 @@
 """Main text of web pages, found with page templates learned per host.
 
-Pages of one site share a template. Each page becomes a stream of tags and text slots; repeated groups of tokens,
-such as list items or paragraphs, fold into one. The streams of a host are then aligned one after another into a
-wrapper, a regular expression without alternatives: where two streams differ, the tokens that only one has become
-optional. A text slot that says the same on all pages of a host is part of the template; others carry content. The
-main text is what stands in content slots outside menus, headers, footers, sidebars, notices, adverts and forms. Pages
+Pages of one site share a template. Each page becomes a stream of text slots at their places among the tags; repeated
+groups, such as list items or headings with their paragraphs, fold into one. The streams of a host are then aligned one
+after another into a wrapper, a regular expression without alternatives: slots that only some pages have become
+optional. A text slot that says the same on nearly all pages of a host is part of the template; others carry content, and
+a few odd pages change nothing. The main text is what stands in content slots outside menus, headers, footers, sidebars, notices, adverts and forms. Pages
 that mark their article need no template: all of its text is kept.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from difflib import SequenceMatcher
-from functools import reduce
 from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -43,7 +44,11 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 MAIN = ("article", "main")
+#: Fewer different pages do not tell what a host repeats.
 LEAST_PAGES = 3
+#: A slot is fixed if the pages that say the same there outnumber the others by this share of the host's pages.
+FIXED_SHARE = 0.8
+RAREST, LONGEST_GROUP = 20, 8
 
 
 def _aside(name: str, tag: str) -> bool:
@@ -118,51 +123,89 @@ def text_digest(page: Iterable[tuple[str, str, bool]]) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()) >> 1
 
 
-def template_stream(page: Iterable[tuple[str, str, bool]]) -> list[tuple[str, str | None]]:
-    """A page's ``blocks`` as ``(path, text)`` slots; neighbours of one path fold into a repeated one without text."""
-    stream: list[tuple[str, str | None]] = []
+class Slot(NamedTuple):
+    """A text slot of a wrapper: where it stands, what most pages say there, how many more say so than not, and on how many it is."""
+
+    path: str
+    text: str | None
+    lead: int
+    pages: int
+
+    def joined(self, other: Slot) -> Slot:
+        """The same slot on both sides' pages."""
+        most, least = (self, other) if self.lead >= other.lead else (other, self)
+        lead = self.lead + other.lead if self.text == other.text else most.lead - least.lead
+        return Slot(self.path, most.text, lead, self.pages + other.pages)
+
+
+def template_stream(page: Iterable[tuple[str, str, bool]]) -> list[Slot]:
+    """A page's ``blocks`` as slots, where a repeated group of up to ``LONGEST_GROUP`` slots, such as heading and
+    paragraph, stands once and without text."""
+    stream: list[Slot] = []
     for path, text, _ in page:
-        if stream and stream[-1][0] == path:
-            stream[-1] = (path, None)
-        else:
-            stream.append((path, text))
+        stream.append(Slot(path, text, 1, 1))
+        for size in range(1, min(LONGEST_GROUP, len(stream) // 2) + 1):
+            if stream[-1].path == stream[-1 - size].path and all(stream[-i].path == stream[-i - size].path for i in range(2, size + 1)):
+                stream[-2 * size:] = [Slot(s.path, None, 0, 1) for s in stream[-size:]]
+                break
     return stream
 
 
-def align(wrapper: list[list], stream: list[list]) -> list[list]:
-    """Merge two lists of slots ``[path, text or None, pages]`` in order.
+def matching_slots(a: list[Slot], b: list[Slot]) -> list[tuple[int, int]]:
+    """Pairs of slots with the same path, in order.
 
-    Slots with the same path are matched; their text is kept only if it is the same in both. Slots that only one
-    side has stay as optional ones, with the number of pages that have them.
+    Equal slots at both ends are matched first, then the longest rising run of paths that each side has once; the gaps
+    between those are treated in the same way.
     """
-    merged: list[list] = []
-    paths = [s[0] for s in wrapper], [s[0] for s in stream]
-    for kind, a, b, c, d in SequenceMatcher(None, *paths, autojunk=False).get_opcodes():
-        if kind == "equal":
-            merged += [[p, t if t == u else None, n + m] for (p, t, n), (_, u, m) in zip(wrapper[a:b], stream[c:d])]
-        else:
-            merged += [list(s) for s in wrapper[a:b]] + [list(s) for s in stream[c:d]]
+    pairs, gaps = [], [(0, len(a), 0, len(b))]
+    while gaps:
+        i, j, k, m = gaps.pop()
+        while i < j and k < m and a[i].path == b[k].path:
+            pairs.append((i, k))
+            i, k = i + 1, k + 1
+        while i < j and k < m and a[j - 1].path == b[m - 1].path:
+            j, m = j - 1, m - 1
+            pairs.append((j, m))
+        once = [{path: at for at, path in enumerate(paths, start) if count[path] == 1} for start, paths in
+                ((i, [s.path for s in a[i:j]]), (k, [s.path for s in b[k:m]])) for count in [Counter(paths)]]
+        anchors = _longest_rising([(at, once[1][path]) for path, at in once[0].items() if path in once[1]])
+        pairs += anchors
+        edges = [(i - 1, k - 1), *anchors, (j, m)]
+        gaps += [(p + 1, r, q + 1, s) for (p, q), (r, s) in zip(edges, edges[1:]) if anchors and p + 1 < r and q + 1 < s]
+    return sorted(pairs)
+
+
+def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest subsequence of ``pairs``, sorted by their first number, in which the second rises too."""
+    ends: list[int] = []
+    last: list[int] = []
+    before: list[int] = []
+    for n, (_, value) in enumerate(pairs):
+        at = bisect_left(ends, value)
+        before.append(last[at - 1] if at else -1)
+        ends[at:at + 1], last[at:at + 1] = [value], [n]
+    found, n = [], last[-1] if last else -1
+    while n >= 0:
+        found.append(pairs[n])
+        n = before[n]
+    return found[::-1]
+
+
+def align(wrapper: list[Slot], stream: list[Slot]) -> list[Slot]:
+    """Merge two wrappers, or a wrapper and a page. Slots that only one side has stay as optional ones."""
+    merged, i, k = [], 0, 0
+    for a, b in [*matching_slots(wrapper, stream), (len(wrapper), len(stream))]:
+        merged += wrapper[i:a] + stream[k:b]
+        if a < len(wrapper):
+            merged.append(wrapper[a].joined(stream[b]))
+        i, k = a + 1, b + 1
     return merged
 
 
-def infer_wrapper(streams: Iterable[list[list]]) -> list[list]:
-    """Align any number of streams or partial wrappers, one after another."""
-    wrapper: list[list] = []
-    for stream in streams:
-        wrapper = align(wrapper, stream) if wrapper else [list(s) for s in stream]
-    return wrapper
-
-
-def on_all_pages(wrapper: list[list], stream: list[list]) -> list[list]:
-    """Align a host's fixed slots with those of more pages, and keep the ones that say the same on all of them.
-
-    A slot that one page lacks can never be fixed again, so it is left out before the alignment, and the wrapper is
-    never longer than the shortest page.
-    """
-    both = {(p, t) for p, t, _ in wrapper} & {(p, t) for p, t, _ in stream}
-    sides = [list({(p, t): [p, t, n] for p, t, n in side if t is not None and (p, t) in both}.values()) for side in (wrapper, stream)]
-    pages = sum(side[0][2] for side in sides if side)
-    return [s for s in infer_wrapper(sides) if s[1] is not None and s[2] == pages]
+def without_rare(wrapper: list[Slot], pages: int) -> list[Slot]:
+    """Leave out slots that fewer than one in ``RAREST`` of the pages so far have. A slot of the template loses at most that
+    share of its pages so, and a wrapper is never longer than ``RAREST`` average pages."""
+    return [s for s in wrapper if s.pages * RAREST >= pages]
 
 
 def main_text(html: str | None, template: frozenset[tuple[str, str]] = frozenset()) -> str:
@@ -180,43 +223,44 @@ def main_text(html: str | None, template: frozenset[tuple[str, str]] = frozenset
 
 
 def host_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``host`` and ``fixed``, the slots (``path`` and ``text``) that say the same on all of the host's pages.
+    """``host`` and ``fixed``, the slots (``path`` and ``text``) that say the same on nearly all of the host's pages.
 
     Each task aligns its own pages of a host first, so a host with very many pages sends one partial wrapper per
-    task. Hosts with fewer than ``LEAST_PAGES`` pages of different text have no template, nor has a slot on part of
-    the pages. ``texts`` holds checksums of different texts, as many as it takes to tell.
+    task. Hosts with fewer than ``LEAST_PAGES`` pages of different text have no template. ``texts`` holds checksums of
+    different texts, as many as it takes to tell.
     """
-    kind = "host string, pages long, texts array<long>, wrapper array<struct<path:string,text:string,pages:long>>"
+    slot = pa.struct([("path", pa.string()), ("text", pa.string()), ("lead", pa.int64()), ("pages", pa.int64())])
+    kind = "host string, pages long, texts array<long>, wrapper array<struct<path:string,text:string,lead:long,pages:long>>"
 
-    def rows(hosts: dict[str, tuple[int, set[int], list[list]]]) -> pa.RecordBatch:
+    def rows(hosts: dict[str, tuple[int, set[int], list[Slot]]]) -> pa.RecordBatch:
         return pa.record_batch({
             "host": pa.array(list(hosts), pa.string()), "pages": pa.array([n for n, _, _ in hosts.values()], pa.int64()),
             "texts": pa.array([sorted(d)[:LEAST_PAGES] for _, d, _ in hosts.values()], pa.list_(pa.int64())),
-            "wrapper": pa.array([[{"path": p, "text": t, "pages": n} for p, t, n in w] for _, _, w in hosts.values()],
-                                pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("pages", pa.int64())])))})
+            "wrapper": pa.array([[s._asdict() for s in w] for _, _, w in hosts.values()], pa.list_(slot))})
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hosts: dict[str, tuple[int, set[int], list[list]]] = {}
+        hosts: dict[str, tuple[int, set[int], list[Slot]]] = {}
         for batch in batches:
-            for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
                 n, texts, wrapper = hosts.get(host, (0, set(), []))
-                found = list(blocks(page))
+                found = list(blocks(page.as_py()))
                 if len(texts) < LEAST_PAGES:
                     texts.add(text_digest(found))
-                stream = [[p, t, 1] for p, t in template_stream(found)]
-                hosts[host] = n + 1, texts, on_all_pages(wrapper, stream) if n else stream
+                hosts[host] = n + 1, texts, without_rare(align(wrapper, template_stream(found)), n + 1)
         yield rows(hosts)
 
     def merge(table: pa.Table) -> pa.Table:
-        partial = [[[s["path"], s["text"], s["pages"]] for s in w] for w in table["wrapper"].to_pylist()]
-        partial.sort(key=repr)
-        total = sum(table["pages"].to_pylist())
+        parts = sorted(zip(table["pages"].to_pylist(), table["wrapper"].to_pylist()), key=repr, reverse=True)
+        total, wrapper = 0, []
+        for n, part in parts:
+            total += n
+            wrapper = without_rare(align(wrapper, [Slot(**s) for s in part]), total)
         texts = {d for found in table["texts"].to_pylist() for d in found}
-        return pa.Table.from_batches([rows({table["host"][0].as_py(): (total, texts, reduce(on_all_pages, partial))})])
+        return pa.Table.from_batches([rows({table["host"][0].as_py(): (total, texts, wrapper)})])
 
     source = pages.where(F.col(html) != "").select(url_host(F.col(url)).alias("host"), F.col(html).alias("html"))
     wrappers = source.mapInArrow(learn, kind).groupBy("host").applyInArrow(merge, kind)
-    fixed = F.filter("wrapper", lambda s: s["text"].isNotNull() & (s["pages"] == F.col("pages")))
+    fixed = F.filter("wrapper", lambda s: s["lead"] >= FIXED_SHARE * F.col("pages"))
     return wrappers.where(F.size("texts") >= LEAST_PAGES).select("host", F.transform(
         fixed, lambda s: F.struct(s["path"].alias("path"), s["text"].alias("text"))).alias("fixed")).where(F.size("fixed") > 0)
 

@@ -61,9 +61,54 @@ def test_a_teaser_does_not_replace_the_page():
     assert html_text.main_text(page) == "The page's own long text, in several words.\nRead on"
 
 
+def test_one_odd_page_leaves_the_template_as_it_is(spark):
+    page = "<body><h1>{0}</h1><div><p>Text {0}</p></div>{1}<section>Read our rules</section></body>"
+    rows = [(i, f"http://a.example/{i}", page.format(i, "<h2>More</h2><div>Of it</div>" * (i % 4))) for i in range(50)]
+    rows += [(50, "http://a.example/lost", "<body><h1>Not found</h1></body>"), (51, "http://a.example/empty", "<i></i>")]
+    for partitions in (1, 7):
+        found = {r.page_id: r.text for r in html_text.extract_pages(
+            spark.createDataFrame(rows, "page_id long, url string, html string").repartition(partitions)).collect()}
+        assert found[48] == "48\nText 48" and found[49] == "49\nText 49\nMore\nOf it"
+        assert found[50] == "Not found" and not any("rules" in text for text in found.values())
+
+
+def stream(paths, text=None):
+    return html_text.template_stream([(p, text or p, False) for p in paths])
+
+
+def test_repeated_groups_stand_once():
+    slots = stream("abcbcbcdd")
+    assert "".join(s.path for s in slots) == "abcd" and [s.text for s in slots] == ["a", None, None, None]
+    assert "".join(s.path for s in stream("habab" * 400)) == "hab"
+
+
 def test_alignment_makes_slots_optional_or_variable():
-    streams = [[["h", "Title", 1], ["p", t, 1], *extra] for t, extra in (("a", []), ("b", [["x", "ad", 1]]), ("c", []))]
-    assert html_text.infer_wrapper(streams) == [["h", "Title", 3], ["p", None, 3], ["x", "ad", 1]]
+    pages = [html_text.template_stream([("h", "Title", False), ("p", t, False), *extra])
+             for t, extra in (("a", []), ("b", [("x", "ad", False)]), ("c", []))]
+    wrapper = []
+    for page in pages:
+        wrapper = html_text.align(wrapper, page)
+    assert [(s.path, s.lead, s.pages) for s in wrapper] == [("h", 3, 3), ("p", 1, 3), ("x", 1, 1)]
+
+
+def test_alignment_against_a_plain_one():
+    draw = random.Random(3)
+    for _ in range(300):
+        a, b = ([html_text.Slot(p, None, 0, 1) for p in draw.choices("abcdefghijkl", k=draw.randint(0, 12))] for _ in range(2))
+        pairs = html_text.matching_slots(a, b)
+        assert all(a[i].path == b[k].path for i, k in pairs)
+        assert all(i < j and k < m for (i, k), (j, m) in zip(pairs, pairs[1:]))
+        merged = html_text.align(a, b)
+        assert len(merged) == len(a) + len(b) - len(pairs)
+        for side in (a, b):
+            rest = iter(merged)
+            assert all(any(s.path == m.path for m in rest) for s in side)
+        if len({s.path for s in a}) == len(a) and len({s.path for s in b}) == len(b):
+            best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+            for i, s in enumerate(a):
+                for k, t in enumerate(b):
+                    best[i + 1][k + 1] = best[i][k] + 1 if s.path == t.path else max(best[i][k + 1], best[i + 1][k])
+            assert len(pairs) == best[-1][-1]
 
 
 def test_site_rules(spark):
