@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusrank.llm.url_filter import url_host
+from corpusrank.session import materialize
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|</?[a-zA-Z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>|[^<]+|<", re.S)
 NAME = re.compile(r"</?([a-zA-Z][\w:-]*)")
@@ -223,10 +224,10 @@ def main_text(html: str | None, template: frozenset[tuple[str, str]] = frozenset
 
 
 def host_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``host`` and ``fixed``, the slots (``path`` and ``text``) that say the same on nearly all of the host's pages.
+    """``host``, its ``pages`` and ``fixed``, the slots (``path`` and ``text``) that say the same on nearly all of them.
 
     Each task aligns its own pages of a host first, so a host with very many pages sends one partial wrapper per
-    task. Hosts with fewer than ``LEAST_PAGES`` pages of different text have no template. ``texts`` holds checksums of
+    task. Hosts with fewer than ``LEAST_PAGES`` pages of different text have no fixed slots. ``texts`` holds checksums of
     different texts, as many as it takes to tell.
     """
     slot = pa.struct([("path", pa.string()), ("text", pa.string()), ("lead", pa.int64()), ("pages", pa.int64())])
@@ -260,9 +261,9 @@ def host_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Dat
 
     source = pages.where(F.col(html) != "").select(url_host(F.col(url)).alias("host"), F.col(html).alias("html"))
     wrappers = source.mapInArrow(learn, kind).groupBy("host").applyInArrow(merge, kind)
-    fixed = F.filter("wrapper", lambda s: s["lead"] >= FIXED_SHARE * F.col("pages"))
-    return wrappers.where(F.size("texts") >= LEAST_PAGES).select("host", F.transform(
-        fixed, lambda s: F.struct(s["path"].alias("path"), s["text"].alias("text"))).alias("fixed")).where(F.size("fixed") > 0)
+    fixed = F.filter("wrapper", lambda s: (F.size("texts") >= LEAST_PAGES) & (s["lead"] >= FIXED_SHARE * F.col("pages")))
+    return wrappers.select("host", "pages", F.transform(
+        fixed, lambda s: F.struct(s["path"].alias("path"), s["text"].alias("text"))).alias("fixed"))
 
 
 def extract_text(html: Column, fixed: Column) -> Column:
@@ -275,10 +276,16 @@ def extract_text(html: Column, fixed: Column) -> Column:
     return texts(html, fixed)
 
 
-def extract_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+def extract_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", large_hosts: int = 500) -> DataFrame:
     """One row per page: its id, url and ``text``. Pages without a host are taken on their own; other columns of
-    ``pages`` play no part."""
-    wrappers = host_wrappers(pages, url, html).withColumnRenamed("host", "_host")
+    ``pages`` play no part.
+
+    Hosts with more than one in ``large_hosts`` of all pages, fewer than that many, have their templates broadcast, so
+    that their pages are not gathered by host. Repeated rows are kept."""
+    wrappers = materialize(host_wrappers(pages, url, html), "page_templates").withColumnRenamed("host", "_host")
+    least = (wrappers.agg(F.sum("pages")).first()[0] or 0) / large_hosts
+    large, others = F.broadcast(wrappers.where(F.col("pages") > least)), wrappers.where(F.col("pages") <= least)
     rows = pages.select(F.col(page_id), F.col(url), F.col(html).alias("_html"))
-    joined = rows.join(wrappers, url_host(F.col(url)) == F.col("_host"), "left")
+    host = url_host(F.col(url)) == F.col("_host")
+    joined = rows.join(large, host).unionByName(rows.join(large, host, "left_anti").join(others, host, "left"), allowMissingColumns=True)
     return joined.select(page_id, url, extract_text(F.col("_html"), F.col("fixed")).alias("text"))

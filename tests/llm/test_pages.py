@@ -65,13 +65,19 @@ def test_one_odd_page_leaves_the_template_as_it_is(spark):
     page = "<body><h1>{0}</h1><div><p>Text {0}</p></div>{1}<section>Read our rules</section></body>"
     rows = [(i, f"http://a.example/{i}", page.format(i, "<h2>More</h2><div>Of it</div>" * (i % 4))) for i in range(50)]
     rows += [(50, "http://a.example/lost", "<body><h1>Not found</h1></body>"), (51, "http://a.example/empty", "<i></i>")]
-    for partitions in (1, 7):
-        found = {r.page_id: r.text for r in html_text.extract_pages(
-            spark.createDataFrame(rows, "page_id long, url string, html string").repartition(partitions)).collect()}
+    rows += [(52, "http://b.example/", "<p>Alone</p>"), (53, None, "<p>No address</p>")]
+    for partitions, large_hosts in ((1, 500), (7, 500), (7, 1), (3, 2)):
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(partitions)
+        found = {r.page_id: r.text for r in html_text.extract_pages(pages, large_hosts=large_hosts).collect()}
+        assert len(found) == len(rows) and found[52] == "Alone" and found[53] == "No address"
         assert found[48] == "48\nText 48" and found[49] == "49\nText 49\nMore\nOf it"
         assert found[50] == "Not found" and not any("rules" in text for text in found.values())
 
 
+def test_no_pages(spark):
+    assert html_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def stream(paths, text=None):
     return html_text.template_stream([(p, text or p, False) for p in paths])
 
