@@ -48,6 +48,11 @@ def ascii_tokens(c: Column | str) -> Column:
     return F.coalesce(F.array_remove(words, ""), _empty_strings())
 
 
+def words_in(c: Column | str) -> Column:
+    """Number of words in a text that joins them by single spaces."""
+    return F.octet_length(col_of(c)) - F.octet_length(F.replace(col_of(c), F.lit(" "), F.lit(""))) + 1
+
+
 def markup_clean(c: Column | str) -> Column:
     """Searchable text of a marked-up body.
 

@@ -8,10 +8,12 @@ of the whole line: a line of L tokens costs O(L * max_n), even for lines of thou
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusrank.functions.text import ascii_tokens
+from corpusrank.functions.text import ascii_tokens, words_in
 from corpusrank.operators.common import membership, spread
 from corpusrank.session import materialize
 
@@ -64,11 +66,69 @@ def count_ngrams(occurrences: DataFrame, group: list[str] | None = None) -> Data
     )
 
 
+#: Words of text whose longer n-grams one task counts: what a task holds in memory stays the same as the text grows.
+WORDS_PER_TASK = 250_000
+
+
+def distinct_texts(lines: DataFrame, line: str = "line", group: list[str] | None = None) -> DataFrame:
+    """The words of text lines, stored once for all lines that say the same: ``group..., words, times``.
+
+    ``words`` joins the line's words by spaces. Lines without words are left out.
+    """
+    group = list(group or [])
+    words = spread(lines).select(*group, F.concat_ws(" ", ascii_tokens(line)).alias("words")).where(F.col("words") != "")
+    return materialize(words.groupBy(*group, "words").agg(F.count(F.lit(1)).alias("times")), "distinct_texts")
+
+
+def _windows(texts: DataFrame, max_n: int, group: list[str]) -> DataFrame:
+    tokens = texts.select(*group, "times", F.split("words", " ").alias("tokens"))
+    return tokens.select(*group, "times", F.explode(_window_struct(F.col("tokens"), max_n)).alias("_w"))
+
+
+def _deal_windows(windows: DataFrame, n_words: int, max_n: int, group: list[str]) -> DataFrame:
+    """The n-grams of three words or more at the start of each ``window``, as rows of ``ngram_occurrences``."""
+    start = F.substring_index("window", " ", 3)
+    dealt = windows.repartitionByRange(max(1, -(-n_words // WORDS_PER_TASK)), start)
+    longer = F.array(*[F.substring_index("window", " ", n) for n in range(3, max_n + 1)])
+    return dealt.select(*group, "times", start.alias("start"),
+                        F.explode(F.slice(longer, F.lit(1), words_in("window") - 2)).alias("ngram"))
+
+
+def ngram_occurrences(texts: DataFrame, max_n: int = 5, group: list[str] | None = None) -> list[DataFrame]:
+    """N-grams of ``distinct_texts`` to be counted by ``start`` and ``ngram``: ``group..., times, start, ngram``.
+
+    The first table has words and pairs, which repeat so often that each task sums up most of them itself. Longer n-grams
+    seldom repeat. For them each word is sent once with those that follow it, not once for every length, to the task that
+    counts all n-grams with the same first three words. Grouping the second table by ``start``, and anything else, moves
+    no more rows.
+    """
+    group = list(group or [])
+    tokens = texts.select(*group, "times", F.split("words", " ").alias("tokens"))
+    short = expand_tokens(tokens, max_n=min(max_n, 2), keep=[*group, "times"])
+    found = [short.select(*group, "times", F.lit("").alias("start"), "ngram")]
+    if max_n > 2:
+        windows = _windows(texts, max_n, group).where(F.col("_w.w2").isNotNull())
+        whole = windows.select(*group, "times", F.concat_ws(" ", *[F.col(f"_w.w{k}") for k in range(max_n)]).alias("window"))
+        found.append(_deal_windows(whole, number_of_words(texts), max_n, group))
+    return found
+
+
+def number_of_words(texts: DataFrame) -> int:
+    """Words in ``distinct_texts``, each different line counted once."""
+    return texts.agg(F.sum(words_in("words"))).first()[0] or 0
+
+
+def _sum_up(occurrences: DataFrame, group: list[str]) -> DataFrame:
+    counts = occurrences.groupBy("start", *group, "ngram").agg(F.sum("times").alias("cnt"))
+    return counts.select(*group, "ngram", words_in("ngram").cast("int").alias("n"), "cnt")
+
+
 def ngram_counts_of_lines(lines: DataFrame, line: str = "line", max_n: int = 5,
                           group: list[str] | None = None) -> DataFrame:
     """Counts of every n-gram of orders 1..max_n over text lines: ``group..., ngram, n, cnt``."""
     group = list(group or [])
-    return count_ngrams(line_ngrams(lines, line, max_n, keep=group), group)
+    counts = [_sum_up(rows, group) for rows in ngram_occurrences(distinct_texts(lines, line, group), max_n, group)]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def prune_counts(counts: DataFrame, threshold: int = 2) -> DataFrame:
@@ -82,23 +142,24 @@ def frequent_ngram_counts(lines: DataFrame, line: str = "line", threshold: int =
 
     No n-gram is more frequent than a pair of neighbouring words in it. So words and pairs are counted first, and
     longer n-grams only where all of their pairs are frequent. Most long n-grams are rare and then never reach the
-    shuffle. The lines are read twice.
+    shuffle.
     """
     group = list(group or [])
-    tokens = spread(lines).select(*group, ascii_tokens(line).alias("tokens"))
-    short = materialize(prune_counts(count_ngrams(expand_tokens(tokens, max_n=min(max_n, 2), keep=group), group), threshold), "frequent_pairs")
+    texts = distinct_texts(lines, line, group)
+    pairs = _sum_up(ngram_occurrences(texts, min(max_n, 2), group)[0], group)
+    short = materialize(prune_counts(pairs, threshold), "frequent_pairs")
     if max_n < 3:
         return short
     first, second = F.substring_index("ngram", " ", 1), F.substring_index("ngram", " ", -1)
     frequent = membership(short.where(F.col("n") == 2).select(F.xxhash64(*group, first, second)))
-    windows = tokens.select(*group, F.explode(_window_struct(F.col("tokens"), max_n)).alias("_w")).where(F.col("_w.w2").isNotNull())
-    pairs = F.lit(max_n - 1)
+    length = F.lit(max_n)
     for k in reversed(range(max_n - 1)):
         word, following = F.col(f"_w.w{k}"), F.col(f"_w.w{k + 1}")
-        pairs = F.when(following.isNotNull() & frequent(F.xxhash64(*group, word, following)), pairs).otherwise(k)
-    longest = windows.select(*group, F.slice(_ngram_rows(max_n, 3), F.lit(1), F.greatest(pairs - 1, F.lit(0))).alias("_all"))
-    rows = longest.select(*group, F.explode("_all").alias("_g"))
-    longer = count_ngrams(rows.select(*group, F.col("_g.n").alias("n"), F.col("_g.ngram").alias("ngram")), group)
+        length = F.when(following.isNotNull() & frequent(F.xxhash64(*group, word, following)), length).otherwise(k + 1)
+    words = F.array(*[F.col(f"_w.w{k}") for k in range(max_n)])
+    windows = _windows(texts, max_n, group).where(F.col("_w.w2").isNotNull()).select(
+        *group, "times", F.concat_ws(" ", F.slice(words, F.lit(1), length)).alias("window")).where(words_in("window") > 2)
+    longer = _sum_up(_deal_windows(windows, number_of_words(texts), max_n, group), group)
     return short.unionByName(prune_counts(longer, threshold))
 
 

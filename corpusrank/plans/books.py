@@ -231,20 +231,25 @@ def corpus_counts(spark: SparkSession, folder: str) -> DataFrame:
 def ngram_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Count n-grams of the book corpus and save them as ``ngram<TAB>cnt`` text files.
 
-    The counts are computed once into a Parquet stage; the text files are written from that stage as one
-    committed version of a text folder (a restarted job writes a new version and never adds to a
-    half-written one), and the stage is returned, so nothing is counted or parsed twice.
+    A restarted job writes a new version of the text folder and never adds to a half-written one.
     """
-    counts = materialize(corpus_counts(spark, folder), "ngram_counts")
-    formats.write_ngram_tsv(counts, job_path(spark, "tables", "ngram_counts_tsv", corpus_key(folder)))
-    return counts
+    return save_counts(book_lines(spark, folder), job_path(spark, "tables", "ngram_counts_tsv", corpus_key(folder)))
+
+
+def save_counts(lines: DataFrame, out: str) -> DataFrame:
+    """Count the n-grams of text lines, save them as ``ngram<TAB>cnt`` text under ``out`` and return what was saved.
+
+    The text is the only copy of the counts. It is sorted within each file, which lets it compress to a fraction.
+    """
+    spark = lines.sparkSession
+    with temporary_stages(spark):
+        version = formats.write_ngram_tsv(ngrams.ngram_counts_of_lines(lines).sortWithinPartitions("ngram"), out)
+    return formats.saved_ngram_counts(spark, VersionedTable(spark, out, fmt="text").version_path(version))
 
 
 def count_text_folder(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Count the n-grams of all text files in a folder and save them as ``ngram<TAB>cnt`` text under ``out``."""
-    counts = materialize(ngrams.ngram_counts_of_lines(formats.read_text_lines(spark, path)), "ngram_counts")
-    formats.write_ngram_tsv(counts, out)
-    return counts
+    return save_counts(formats.read_text_lines(spark, path), out)
 
 
 def compact_updates(updates: DataFrame, out: str) -> DataFrame:

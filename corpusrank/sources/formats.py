@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusrank.functions.text import words_in
 from corpusrank.sources.tables import VersionedTable
 
 # A decimal integer id, as Java's Long.parseLong reads it.
@@ -96,8 +97,15 @@ def ngram_tsv_lines(counts: DataFrame) -> DataFrame:
 
 
 def write_ngram_tsv(counts: DataFrame, folder: str) -> int:
-    """Write counts as ``ngram<TAB>cnt`` text part files, as a new committed version under ``folder``."""
-    return VersionedTable(counts.sparkSession, folder, fmt="text").write(ngram_tsv_lines(counts))
+    """Write counts as gzipped ``ngram<TAB>cnt`` text part files, as a new committed version under ``folder``."""
+    table = VersionedTable(counts.sparkSession, folder, fmt="text")
+    return table.write(ngram_tsv_lines(counts), configure=lambda writer: writer.option("compression", "gzip"))
+
+
+def saved_ngram_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``ngram, n, cnt`` of a version that ``write_ngram_tsv`` wrote, where every line is known to be good."""
+    lines = spark.read.text(path).select(F.substring_index("value", "\t", 1).alias("ngram"), F.substring_index("value", "\t", -1).cast("bigint").alias("cnt"))
+    return lines.select("ngram", words_in("ngram").cast("int").alias("n"), "cnt")
 
 
 def read_ngram_tsv(spark: SparkSession, path: str) -> DataFrame:

@@ -82,3 +82,12 @@ def test_spread_runs_no_job_and_leaves_shuffled_plans_alone(spark):
         assert tracker.getJobIdsForGroup("spread-check") == []
     finally:
         spark.sparkContext.setJobGroup("", "")
+
+
+def test_counting_sends_each_word_once_for_all_longer_ngrams(spark):
+    words = [chr(97 + i) + chr(97 + j) for i in range(26) for j in range(26)]
+    different = [" ".join(words[k:k + 20]) for k in range(0, 660, 20)]
+    long, plan = ngrams.ngram_occurrences(ngrams.distinct_texts(lines(spark, different * 3)))[1], lambda df: df._jdf.queryExecution().executedPlan().toString()
+    counts = long.groupBy("start", "ngram").agg(F.sum("times").alias("cnt"))
+    assert plan(counts).count("Exchange") == plan(long).count("Exchange") == 1
+    assert {r.cnt for r in counts.collect()} == {3} and counts.count() == 33 * (18 + 17 + 16)
