@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from corpusrank.operators.spelling import suggest_spellings
 from corpusrank.plans import releases, usage
+from corpusrank.session import job_path
 
 from helpers import assert_same
 
@@ -77,3 +79,14 @@ def test_a_better_model_is_served_as_a_whole(spark, scratch):
     assert found == {"stored": (1, 3, 3, 1, 1, False), "new": (1, 3, 3, 2, 2, True)}
     served = VersionedTable(spark, job_path(spark, "tables", "served_model", corpus_key(scratch))).read()
     assert served.select("prefix", "word", F.round("probability", 3)).collect() == [("good", "morning", 0.8)]
+
+
+def test_counting_by_year_stores_the_lines_but_not_all_their_ngrams(spark, scratch):
+    words = " ".join(chr(97 + i) + chr(97 + j) for i in range(20) for j in range(20))
+    spark.createDataFrame([(1, k, words) for k in range(3)], "book_id bigint, line_no bigint, line string").write.parquet(f"{scratch}/book_lines.parquet")
+    spark.createDataFrame([(1, 1900)], "book_id bigint, release_year int").write.parquet(f"{scratch}/books.parquet")
+    stages = Path(job_path(spark, "stages"))
+    before = set(stages.glob("*/*"))
+    found = usage.ngram_frequency_by_year(spark, scratch)
+    assert found.count() == 400 + 399 + 398 + 397 + 396 and {r.cnt for r in found.collect()} == {3}
+    assert sum(spark.read.parquet(str(p)).count() for p in set(stages.glob("*/*")) - before) == 1
