@@ -33,7 +33,11 @@ class SummedLog:
 
     def write_batch(self, changes: DataFrame, version: int) -> None:
         """Add a batch's changes. Writing a version again changes nothing."""
-        self.changes.write(self._summed(changes), version)
+        self.write_sums(self._summed(changes), version)
+
+    def write_sums(self, sums: DataFrame, version: int) -> None:
+        """Add a batch's changes that have each key once and no zeros."""
+        self.changes.write(sums, version)
         if version % self.snapshot_every == 0:
             self.snapshots.write(self.current(), version)
 
@@ -42,7 +46,8 @@ class SummedLog:
         base = self.snapshots.latest_version() or 0
         paths = [self.snapshots.version_path(base)] if base else []
         paths += [self.changes.version_path(v) for v in self.changes.committed_versions() if v > base]
-        return self._summed(self.spark.read.parquet(*paths))
+        rows = self.spark.read.parquet(*paths)
+        return self._summed(rows) if len(paths) > 1 else rows
 
 
 class UpdateLog:

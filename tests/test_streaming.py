@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -34,6 +35,14 @@ def test_counts_survive_a_restart_without_double_counting(spark, scratch):
     assert sorted(again.select("ngram", "n", "cnt").collect()) == expected
 
 
+def test_running_counts_keep_no_state_in_the_query(spark, scratch):
+    t = dt.datetime(2026, 1, 1)
+    write_batch(spark, scratch, "in/b1", [(1, 1, "the cat sat", t), (1, 2, None, t)])
+    counts = jobs.keep_ngram_counts(line_stream(spark, scratch), f"{scratch}/job")
+    assert counts.count() == 6
+    assert not (Path(scratch) / "job/checkpoint/state").exists()
+
+
 def test_daily_unigrams_and_model_refresh(spark, scratch):
     t = dt.datetime(2026, 5, 1, 23, 30)
     rows = [(1, i, "the cat sat on the mat", t + dt.timedelta(hours=i)) for i in range(4)]
