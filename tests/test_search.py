@@ -1,5 +1,8 @@
 import math
 
+from pyspark.sql import functions as F
+
+from corpusrank.operators import document_groups
 from corpusrank.operators import search as s
 
 # Made-up article dump rows: (id, title, body); the \n below is a literal backslash and n.
@@ -49,3 +52,42 @@ def test_latest_revision_and_upsert(spark):
     late = spark.createDataFrame([(1, "A0", t[0], "older")], df.schema)
     merged = {r.article_id: (r.body, r.revisions) for r in s.upsert_revisions(s.latest_revisions(df), late).collect()}
     assert merged == {1: ("new", 3), 2: ("x", 2)}
+
+
+# Made-up articles and queries: "red fox" in most articles, with other words and other orders between.
+GROUPED = [(i, " ".join(["red fox"] * (i % 4) + ["fox red"] * (i % 3) + ["hen"] * (i % 7 == 0) + ["end"])) for i in range(1, 60)] + [(99, None)]
+ASKED = ["red fox", "Fox, red", "fox red fox", "hen end", "end", "fox fox", "red owl", "..."]
+
+
+def _plain_answers(k, idf, ranks):
+    texts = {i: t.split() for i, t in GROUPED if t}
+    by_score, by_rank = set(), set()
+    for query in ASKED:
+        words = query.lower().replace(",", "").replace(".", "").split()
+        if not words:
+            continue
+        full = [(-round(sum(t.count(w) * idf(w) for w in set(words)), 6), i) for i, t in texts.items() if set(words) <= set(t)]
+        by_score |= {(query, r, i, -s) for r, (s, i) in enumerate(sorted(full)[:k], 1)}
+        times = {i: sum(t[a:a + len(words)] == words for a in range(len(t))) for i, t in texts.items()}
+        order = sorted((i for i in times if times[i]), key=lambda i: (i not in ranks, -round(ranks.get(i, 0), 6), i))
+        by_rank |= {(query, r, i, times[i], ranks.get(i)) for r, i in enumerate(order[:k], 1)}
+    return by_score, by_rank
+
+
+def test_common_words_are_searched_within_groups_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(document_groups, "POSTINGS_PER_GROUP", 40)
+    monkeypatch.setattr(document_groups, "QUERIES_PER_GROUP", 3)
+    index = s.word_positions(spark.createDataFrame(GROUPED, "article_id long, body string")).localCheckpoint()
+    df = {r.term: r.df for r in s.document_frequency(index).collect()}
+    frequencies = s.document_frequency(index).withColumn("n_docs", F.lit(60).cast("long"))
+    ranks = {i: 1 + i % 5 / 10 for i in range(1, 50)}
+    by_score, by_rank = _plain_answers(4, lambda w: math.log(60 / df[w]) if w in df else 0, ranks)
+    queries = spark.createDataFrame([(q,) for q in ASKED], "query string")
+    found = s.search_all_words(index, frequencies, queries, 4)
+    assert {(r.query, r.rank, r.article_id, round(r.score, 6)) for r in found.collect()} == by_score
+    phrases = s.search_phrases(index, frequencies, spark.createDataFrame(list(ranks.items()), "id long, pagerank double"), queries, 4)
+    assert {tuple(r) for r in phrases.collect()} == by_rank
+    # Documents meet their queries in one step: no join brings in every document that holds a word.
+    for result in (found, phrases):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert "CoGroup" in plan and "Join" not in plan
