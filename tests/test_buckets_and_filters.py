@@ -76,6 +76,18 @@ def test_a_batch_refreshes_only_the_prefixes_it_changes(spark, scratch):
     assert sorted(model.collect()) == sorted(lm.model_from_lines(spark.read.parquet(f"{scratch}/in/*")).collect())
 
 
+def test_a_refreshed_model_keeps_phrases_together_and_no_stages(spark, scratch):
+    stages = lambda: set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/stages/*/*"))
+    rows = [(1, i, f"{'abcdefgh'[i % 8]}x then {'abcdefgh'[i % 5]}y went on", T) for i in range(80)]
+    spark.createDataFrame(rows, LINES).coalesce(1).write.parquet(f"{scratch}/in/a")
+    before = stages()
+    jobs.refresh_model(line_stream(spark, scratch), f"{scratch}/job")
+    assert stages() == before
+    stored = spark.read.parquet(*glob.glob(f"{scratch}/job/prefix_counts/rows/*"))
+    buckets = stored.groupBy(F.substring_index("prefix", " ", 1)).agg(F.count_distinct("bucket").alias("n"))
+    assert buckets.where("n > 1").isEmpty()
+
+
 def test_a_new_revision_takes_back_the_old_terms(spark, scratch):
     add = lambda name, *rows: spark.createDataFrame(rows, ARTICLES).coalesce(1).write.parquet(f"{scratch}/in/{name}")
     stream = lambda: spark.readStream.schema(ARTICLES).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/*")
