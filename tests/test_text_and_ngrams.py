@@ -91,3 +91,13 @@ def test_counting_sends_each_word_once_for_all_longer_ngrams(spark):
     counts = long.groupBy("start", "ngram").agg(F.sum("times").alias("cnt"))
     assert plan(counts).count("Exchange") == plan(long).count("Exchange") == 1
     assert {r.cnt for r in counts.collect()} == {3} and counts.count() == 33 * (18 + 17 + 16)
+
+
+def test_known_counts_are_added_where_ngrams_are_counted(spark):
+    # Made-up counts: one twice, one longer than any that is counted here, one with a word that the lines lack.
+    known = spark.createDataFrame([("the cat", 5), ("the cat", 1), ("the cat sat", 7), ("a b c d e f g", 2), ("cafés", 3)], "ngram string, cnt long")
+    new = {(r.ngram, r.n): r.cnt for r in ngrams.ngram_counts_of_lines(lines(spark)).collect()}
+    both = ngrams.ngram_counts_of_lines(lines(spark), known=known)
+    expected = new | {("the cat", 2): new["the cat", 2] + 6, ("the cat sat", 3): new["the cat sat", 3] + 7, ("a b c d e f g", 7): 2, ("cafés", 1): 3}
+    rows = both.collect()
+    assert {(r.ngram, r.n): r.cnt for r in rows} == expected and len(rows) == len(expected)
