@@ -54,6 +54,14 @@ def test_latest_revision_and_upsert(spark):
     assert merged == {1: ("new", 3), 2: ("x", 2)}
 
 
+def test_word_positions_are_found_within_each_row(spark):
+    rows = [(1, "<b>Fox</b> hen, fox\\nowl fox"), (2, None), (3, " <br/> 42"), (4, "hen"), (None, "fox")]
+    index = s.word_positions(spark.createDataFrame(rows, "article_id long, body string"))
+    assert sorted(map(tuple, index.collect())) == [("fox", 1, 3, [0, 2, 4]), ("hen", 1, 1, [1]), ("hen", 4, 1, [0]), ("owl", 1, 1, [3])]
+    # Occurrences are not gathered or sorted as rows, which would fill the disk for a large dump.
+    assert "Aggregate" not in index._jdf.queryExecution().optimizedPlan().toString()
+
+
 # Made-up articles and queries: "red fox" in most articles, with other words and other orders between.
 GROUPED = [(i, " ".join(["red fox"] * (i % 4) + ["fox red"] * (i % 3) + ["hen"] * (i % 7 == 0) + ["end"])) for i in range(1, 60)] + [(99, None)]
 ASKED = ["red fox", "Fox, red", "fox red fox", "hen end", "end", "fox fox", "red owl", "..."]
