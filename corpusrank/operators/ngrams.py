@@ -85,45 +85,59 @@ def _windows(texts: DataFrame, max_n: int, group: list[str]) -> DataFrame:
     return tokens.select(*group, "times", F.explode(_window_struct(F.col("tokens"), max_n)).alias("_w"))
 
 
-def _deal_windows(windows: DataFrame, n_words: int, max_n: int, group: list[str], by_range: bool = True) -> DataFrame:
-    """The n-grams of three words or more at the start of each ``window``, as rows of ``ngram_occurrences``.
+def _deal_windows(windows: DataFrame, n_words: int, by_range: bool = True) -> DataFrame:
+    """``windows`` dealt by the first three words of each ``window``, in parts of bounded size.
 
     ``by_range`` puts similar n-grams together, so that they take less space; ``windows`` is then read twice.
     """
-    start = F.substring_index("window", " ", 3)
     deal = windows.repartitionByRange if by_range else windows.repartition
-    dealt = deal(max(1, -(-n_words // WORDS_PER_TASK)), start)
+    return deal(max(1, -(-n_words // WORDS_PER_TASK)), F.substring_index("window", " ", 3))
+
+
+def _long_ngrams(dealt: DataFrame, max_n: int, group: list[str]) -> DataFrame:
+    """The n-grams of three words or more at the start of each ``window``, as rows of ``ngram_occurrences``."""
     longer = F.array(*[F.substring_index("window", " ", n) for n in range(3, max_n + 1)])
-    found = F.slice(longer, F.lit(1), words_in("window") - 2)
-    if "counted" in windows.columns:
+    found = F.slice(longer, F.lit(1), F.greatest(words_in("window") - 2, F.lit(0)))
+    if "counted" in dealt.columns:
         found = F.when(F.col("counted"), F.array("window")).otherwise(found)
-    return dealt.select(*group, "times", start.alias("start"), F.explode(found).alias("ngram"))
+    return dealt.select(*group, "times", F.substring_index("window", " ", 3).alias("start"), F.explode(found).alias("ngram"))
+
+
+def _short_ngrams(dealt: DataFrame, group: list[str]) -> DataFrame:
+    """The word and the pair at the start of each ``window``, as rows of ``ngram_occurrences``."""
+    fresh = dealt.where(~F.col("counted")) if "counted" in dealt.columns else dealt
+    shorter = F.array(*[F.substring_index("window", " ", n) for n in (1, 2)])
+    found = F.slice(shorter, F.lit(1), F.least(words_in("window"), F.lit(2)))
+    return fresh.select(*group, "times", F.lit("").alias("start"), F.explode(found).alias("ngram"))
 
 
 def ngram_occurrences(texts: DataFrame, max_n: int = 5, group: list[str] | None = None,
                       known: DataFrame | None = None) -> list[DataFrame]:
     """N-grams of ``distinct_texts`` to be counted by ``start`` and ``ngram``: ``group..., times, start, ngram``.
 
-    The first table has words and pairs, which repeat so often that each task sums up most of them itself. Longer n-grams
-    seldom repeat. For them each word is sent once with those that follow it, not once for every length, to the task that
-    counts all n-grams with the same first three words. Grouping the second table by ``start``, and anything else, moves
-    no more rows. Counts that are ``known`` already, as ``group..., ngram, cnt``, go the same ways, each as one row.
+    Each word is sent once with those that follow it, not once for every length, to a task that gets all n-grams with the
+    same first three words. The first table has words and pairs. The same ones lie together in few of these tasks, so each
+    task sums up nearly all of them itself, and holds few different ones in memory however long the text is. The second
+    table has longer n-grams. Grouping it by ``start``, and anything else, moves no more rows. Counts that are ``known``
+    already, as ``group..., ngram, cnt``, go the same ways, each as one row.
     """
     group = list(group or [])
-    tokens = texts.select(*group, "times", F.split("words", " ").alias("tokens"))
-    short = expand_tokens(tokens, max_n=min(max_n, 2), keep=[*group, "times"])
-    found = [short.select(*group, "times", F.lit("").alias("start"), "ngram")]
     if known is not None:
         known = known.select(*group, F.col("cnt").alias("times"), "ngram")
-        few = known if max_n < 3 else known.where(words_in("ngram") < 3)
-        found = [found[0].unionByName(few.withColumn("start", F.lit("")))]
-    if max_n > 2:
-        windows = _windows(texts, max_n, group).where(F.col("_w.w2").isNotNull())
-        whole = windows.select(*group, "times", F.concat_ws(" ", *[F.col(f"_w.w{k}") for k in range(max_n)]).alias("window"))
+    if max_n < 3:
+        tokens = texts.select(*group, "times", F.split("words", " ").alias("tokens"))
+        found = [expand_tokens(tokens, max_n=max_n, keep=[*group, "times"]).select(*group, "times", F.lit("").alias("start"), "ngram")]
+        few = known
+    else:
+        whole = _windows(texts, max_n, group).select(*group, "times", F.concat_ws(" ", *[F.col(f"_w.w{k}") for k in range(max_n)]).alias("window"))
         if known is not None:
+            few = known.where(words_in("ngram") < 3)
             more = known.where(words_in("ngram") > 2).select(*group, "times", F.col("ngram").alias("window"), F.lit(True).alias("counted"))
             whole = whole.withColumn("counted", F.lit(False)).unionByName(more)
-        found.append(_deal_windows(whole, number_of_words(texts), max_n, group))
+        dealt = _deal_windows(whole, number_of_words(texts))
+        found = [_short_ngrams(dealt, group), _long_ngrams(dealt, max_n, group)]
+    if known is not None:
+        found[0] = found[0].unionByName(few.withColumn("start", F.lit("")))
     return found
 
 
@@ -176,7 +190,7 @@ def frequent_ngram_counts(lines: DataFrame, line: str = "line", threshold: int =
     cut = F.array(*[F.when(F.lit(n > 2), F.concat_ws(" ", *[F.col(f"_w.w{k}") for k in range(n)])) for n in range(1, max_n + 1)])
     windows = _windows(texts, max_n, group).where(F.col("_w.w2").isNotNull()).select(
         *group, "times", F.explode(F.slice(cut, length, F.lit(1))).alias("window")).where(F.col("window").isNotNull())
-    longer = _sum_up(_deal_windows(windows, number_of_words(texts), max_n, group, by_range=False), group)
+    longer = _sum_up(_long_ngrams(_deal_windows(windows, number_of_words(texts), by_range=False), max_n, group), group)
     return short.unionByName(prune_counts(longer, threshold))
 
 

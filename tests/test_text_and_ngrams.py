@@ -101,3 +101,12 @@ def test_known_counts_are_added_where_ngrams_are_counted(spark):
     expected = new | {("the cat", 2): new["the cat", 2] + 6, ("the cat sat", 3): new["the cat sat", 3] + 7, ("a b c d e f g", 7): 2, ("cafés", 1): 3}
     rows = both.collect()
     assert {(r.ngram, r.n): r.cnt for r in rows} == expected and len(rows) == len(expected)
+
+
+def test_a_task_holds_few_different_pairs_however_long_the_text(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "WORDS_PER_TASK", 100)
+    words = [chr(97 + i) + chr(97 + j) for i in range(26) for j in range(26)]
+    texts = ngrams.distinct_texts(lines(spark, [" ".join(words[k % 26::k]) for k in range(1, 200)]).coalesce(1))
+    short = ngrams.ngram_occurrences(texts)[0].withColumn("task", F.spark_partition_id())
+    assert short.count() > 4000
+    assert short.groupBy("task").agg(F.countDistinct("ngram").alias("held")).agg(F.max("held")).first()[0] <= 400
