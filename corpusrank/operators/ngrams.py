@@ -68,6 +68,8 @@ def count_ngrams(occurrences: DataFrame, group: list[str] | None = None) -> Data
 
 #: Words of text whose longer n-grams one task counts: what a task holds in memory stays the same as the text grows.
 WORDS_PER_TASK = 250_000
+#: Lines in a file of ``distinct_texts``. A task that deals them out holds about five times their text in memory.
+LINES_PER_FILE = 10_000
 
 
 def distinct_texts(lines: DataFrame, line: str = "line", group: list[str] | None = None) -> DataFrame:
@@ -77,7 +79,7 @@ def distinct_texts(lines: DataFrame, line: str = "line", group: list[str] | None
     """
     group = list(group or [])
     words = spread(lines).select(*group, F.concat_ws(" ", ascii_tokens(line)).alias("words")).where(F.col("words") != "")
-    return materialize(words.groupBy(*group, "words").agg(F.count(F.lit(1)).alias("times")), "distinct_texts")
+    return materialize(words.groupBy(*group, "words").agg(F.count(F.lit(1)).alias("times")), "distinct_texts", LINES_PER_FILE)
 
 
 def _windows(texts: DataFrame, max_n: int, group: list[str]) -> DataFrame:

@@ -79,13 +79,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     storage_root(spark)
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` once as Parquet under the storage root and return a DataFrame reading it back.
 
     Used where one result feeds two branches of a plan (Spark would otherwise compute it twice) and to cut
     lineage durably: unlike a cached or locally checkpointed result, the files survive executor loss.
+    With ``rows_per_file``, files are cut at that many rows. Spark gives a task only so many files, so small ones
+    bound the rows of each task that reads them.
     """
     spark = df.sparkSession
     path = temporary_path(spark, "stages", name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.parquet(path)

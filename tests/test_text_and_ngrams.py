@@ -110,3 +110,10 @@ def test_a_task_holds_few_different_pairs_however_long_the_text(spark, monkeypat
     short = ngrams.ngram_occurrences(texts)[0].withColumn("task", F.spark_partition_id())
     assert short.count() > 4000
     assert short.groupBy("task").agg(F.countDistinct("ngram").alias("held")).agg(F.max("held")).first()[0] <= 400
+
+
+def test_text_is_stored_in_files_of_bounded_length(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "LINES_PER_FILE", 50)
+    texts = ngrams.distinct_texts(lines(spark, [f"{chr(97 + i)} {chr(97 + j)}" for i in range(26) for j in range(26)]).coalesce(1))
+    rows = texts.groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in rows) == 676 and max(r["count"] for r in rows) <= 50
