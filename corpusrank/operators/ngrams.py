@@ -207,6 +207,26 @@ def occurrences_per_order(lines: DataFrame, line: str = "line", max_n: int = 5)
     ).where(F.col("occurrences") > 0)
 
 
+#: With more frequent words than this, ``runs_of_frequent_words`` leaves lines whole.
+MOST_FREQUENT_WORDS = 10_000
+
+
+def runs_of_frequent_words(lines: DataFrame, least: float, line: str = "line") -> DataFrame:
+    """Text lines as ``tokens``, cut at each word that occurs fewer than ``least`` times in all of them.
+
+    No n-gram is more frequent than its rarest word, so every n-gram that occurs at least that often is still there, as
+    often as before.
+    """
+    tokens = spread(lines).select(ascii_tokens(line).alias("tokens"))
+    counts = tokens.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    frequent = [r["word"] for r in counts.where(F.col("cnt") >= least).select("word").limit(MOST_FREQUENT_WORDS + 1).collect()]
+    if len(frequent) > MOST_FREQUENT_WORDS:
+        return tokens
+    marked = F.array_join(F.transform("tokens", lambda word: F.when(word.isin(frequent), word).otherwise("|")), " ")
+    runs = tokens.select(F.explode(F.split(marked, r"\|")).alias("run")).select(F.trim("run").alias("run")).where(F.col("run") != "")
+    return runs.select(F.split("run", " ").alias("tokens"))
+
+
 def order_summary(counts: DataFrame, threshold: int = 2) -> DataFrame:
     """Per order: distinct n-grams, occurrences, and survivors (distinct n-grams with count above threshold)."""
     return counts.groupBy("n").agg(

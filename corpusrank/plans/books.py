@@ -316,15 +316,17 @@ def approx_distinct_ngrams(spark: SparkSession, folder: str) -> DataFrame:
     return ngrams.approx_distinct_per_order(ngrams.line_ngrams(book_lines(spark, folder)))
 
 
-def ngram_heavy_hitters(spark: SparkSession, folder: str, share: float = 0.001) -> DataFrame:
+def ngram_heavy_hitters(spark: SparkSession, folder: str, share: float = 0.001, slack: float = 0.0001) -> DataFrame:
     """N-grams making up at least ``share`` of all occurrences of their order, with estimated counts.
 
-    Per-order totals come from line lengths alone (no expansion); the n-grams themselves go through a
-    per-partition frequent-item summary, so only bounded summaries are shuffled (see ``sketches``).
+    Per-order totals come from line lengths alone (no expansion). N-grams with a word that is too rare for any of
+    them are left out early; all others go through a per-partition frequent-item summary, so only bounded summaries
+    are shuffled (see ``sketches``).
     """
     lines = book_lines(spark, folder)
     totals = {int(r["n"]): int(r["occurrences"]) for r in ngrams.occurrences_per_order(lines).collect()}
-    return sketches.frequent_ngrams(ngrams.line_ngrams(lines), totals, share)
+    runs = ngrams.runs_of_frequent_words(lines, (share - slack) * min(totals.values(), default=0))
+    return sketches.frequent_ngrams(ngrams.expand_tokens(runs), totals, share, slack)
 
 
 def boilerplate_lines(spark: SparkSession, folder: str, min_books: int = 3) -> DataFrame:

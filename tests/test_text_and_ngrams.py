@@ -117,3 +117,11 @@ def test_text_is_stored_in_files_of_bounded_length(spark, monkeypatch):
     texts = ngrams.distinct_texts(lines(spark, [f"{chr(97 + i)} {chr(97 + j)}" for i in range(26) for j in range(26)]).coalesce(1))
     rows = texts.groupBy(F.input_file_name()).count().collect()
     assert sum(r["count"] for r in rows) == 676 and max(r["count"] for r in rows) <= 50
+
+
+def test_lines_are_cut_at_rare_words(spark, monkeypatch):
+    text = ["a b a b x a b", "x", "y a a", "b b", "", None]
+    got = sorted(" ".join(r.tokens) for r in ngrams.runs_of_frequent_words(lines(spark, text), 4).collect())
+    assert got == ["a a", "a b", "a b a b", "b b"]
+    monkeypatch.setattr(ngrams, "MOST_FREQUENT_WORDS", 1)
+    assert ngrams.runs_of_frequent_words(lines(spark, text), 4).where(F.size("tokens") > 0).count() == 4
