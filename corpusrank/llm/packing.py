@@ -9,13 +9,13 @@ short.
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,15 +27,16 @@ SHARD_DOCUMENTS = 1024
 END_OF_DOCUMENT = 1
 K1, B = 1.2, 0.75
 COMMON_TOKENS = 1024
-CACHED_WORDS = 300_000
+CACHED_PARTS = 400_000
 #: Room for sequence ids: 2 million partitions of 65,536 shards.
 SEQUENCES_PER_SHARD = 1 << 26
 SHARDS_PER_TASK = 4
 TELLING_TOKENS = 4
 
 
-#: How the word tokenizer splits lower-case text, and the characters that stand for bytes in its vocabulary.
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+#: How the word tokenizer splits lower-case Latin-1 text, and the characters that stand for bytes in its vocabulary.
+PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^\sa-zªµºß-öø-ÿ0-9²³¹¼-¾]+")
+OTHER_WORD = re.compile(r"<\||[^\x00-\xff]")
 _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_NAMES = {b: chr(b) for b in _SHOWN} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*_SHOWN}))}
 _NAMES = {c: "".join(_BYTE_NAMES[b] for b in chr(c).encode()) for c in range(256)}
@@ -48,9 +49,9 @@ def _packed(ids: list[int]) -> bytes:
 class WordEncoder(dict):
     """Token ids of whole texts, for tokenizers whose words end in ``</w>`` and never reach across white space.
 
-    Maps each word to its ids and encodes a word when it is first asked for. Words of Latin-1 characters are split
-    here and each part is encoded once, which takes far less time; the tokenizer itself encodes all others. What is
-    remembered is bounded and starts afresh when full.
+    Texts of Latin-1 characters are split here, and each different part is encoded once, when it is first asked for. That
+    takes far less time than the tokenizer's own way, which words with other characters go. What is remembered is
+    bounded and starts afresh when full.
     """
 
     def __init__(self, path: str) -> None:
@@ -58,31 +59,30 @@ class WordEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.merge, self.parts = self.tokenizer.model.tokenize, {}
+        self.merge = self.tokenizer.model.tokenize
 
     def whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def part(self, part: str) -> bytes:
-        ids = self.parts[part] = _packed([t.id for t in self.merge(part if part.isalnum() and part.isascii() else part.translate(_NAMES))])
-        return ids
-
-    def __missing__(self, word: str) -> bytes:
-        if "<|" in word or not word.isascii() and max(word) > "ÿ":
-            ids = self.whole(word)
+    def __missing__(self, part: str) -> bytes:
+        if OTHER_WORD.search(part):
+            ids = self.whole(part)
         else:
-            ids = b"".join([self.parts.get(part) or self.part(part) for part in PARTS.findall(word.lower())])
-        self[word] = ids
+            ids = _packed([t.id for t in self.merge(part if part.isalnum() and part.isascii() else part.translate(_NAMES))])
+        self[part] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids; texts with control characters that only Python counts as space go whole."""
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):
             return self.whole(text)
-        if len(self) > CACHED_WORDS:
+        if len(self) > CACHED_PARTS:
             self.clear()
-            self.parts.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+        if OTHER_WORD.search(text):
+            parts = chain.from_iterable([word] if OTHER_WORD.search(word) else PARTS.findall(word.lower()) for word in text.split())
+        else:
+            parts = PARTS.findall(text.lower())
+        return b"".join(map(self.__getitem__, parts))
 
 
 def token_ids(text: Column, tokenizer_path: str) -> Column:

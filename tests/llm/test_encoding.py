@@ -8,7 +8,7 @@ import plain
 import pytest
 from pyspark.sql import functions as F
 
-from corpusrank.llm import byte_bpe, fill_in_middle, vector_codes
+from corpusrank.llm import byte_bpe, fill_in_middle, jobs, packing, vector_codes
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +99,10 @@ def test_long_texts_are_cut_between_words(ranks_path, library, monkeypatch):
     text = "some words,  and\n\n more of them; they're made up for 123 tests   \n" * 20
     found = byte_bpe.Encoder(byte_bpe.read_ranks(ranks_path)).encode([text, None, text[5:]])
     assert [np.frombuffer(x, np.int32).tolist() for x in found] == [library.encode_ordinary(text), [], library.encode_ordinary(text[5:])]
+
+
+def test_words_are_split_like_the_tokenizer_does():
+    encoder = packing.WordEncoder(jobs.tokenizer_file())
+    # Made-up texts: each Latin-1 character among others, then characters beyond and marks that look like special tokens.
+    texts = [f"a{c}b {c}{c} 1{c}2 '{c} {c}'s" for c in map(chr, range(256))] + ["X’s a“b a<|b İstanbul ŸÀ don't'll 'RE é É", "É <|b c|>"]
+    assert [t for t in texts if encoder.encode(t) != encoder.whole(t)] == []
