@@ -103,3 +103,18 @@ def test_late_older_revision_changes_nothing_in_the_index(spark, scratch):
     out = jobs.keep_tfidf_index(src, f"{scratch}/index")
     got = {(r.term, r.article_id): (r.tf, r.df) for r in out.collect()}
     assert got == {("cloud", 1): (2, 2), ("rain", 1): (1, 1), ("sun", 2): (1, 1), ("cloud", 2): (1, 2)}
+
+
+def test_first_articles_enter_the_index_without_gathering_their_words(spark, scratch, monkeypatch):
+    def gathered(*_):
+        raise AssertionError("words of several articles were put together")
+
+    monkeypatch.setattr(jobs.s, "term_frequency", gathered)
+    monkeypatch.setattr(jobs.SummedLog, "_summed", gathered)
+    schema, day = "article_id bigint, title string, revised_at timestamp, body string", dt.datetime(2026, 1, 1)
+    # Made-up articles.
+    articles = spark.createDataFrame([(1, "A", day, "red <b>red</b> blue"), (2, "B", day, "red"), (3, "C", day, None)], schema)
+    articles.write.parquet(f"{scratch}/first")
+    src = spark.readStream.schema(articles.schema).parquet(f"{scratch}/first")
+    out = jobs.keep_tfidf_index(src, f"{scratch}/first_index")
+    assert {(r.term, r.article_id): (r.tf, r.df) for r in out.collect()} == {("red", 1): (2, 2), ("blue", 1): (1, 1), ("red", 2): (1, 2)}
